@@ -57,7 +57,7 @@ def csv_field(fields: Column, position: int, keep_empty: bool = False) -> Column
     is set, in which case a quoted empty field is the empty string (an
     unquoted empty field is still null).
     """
-    raw = F.element_at(fields, position)
+    raw = F.try_element_at(fields, F.lit(position))
     if position > 1:
         raw = F.regexp_replace(raw, "^;", "")
     quoted = raw.startswith('"')
