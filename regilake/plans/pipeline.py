@@ -151,49 +151,82 @@ def publish_month(
 # --------------------------------------------------------------- backfill
 
 
+def lake_month_sets(lake: Lake) -> dict[tuple[str, str], set]:
+    """Months held by each (dataset, layer) of the lake, found in one job.
+
+    Silver months come from the ``data_arquivo`` column, bronze months from
+    the landed file paths and archive months from the archive paths; only
+    those columns are read.  The result has one entry per (dataset, layer,
+    month), so it is small however large the lake is.
+    """
+    parts = []
+    for spec in DATASET_SPECS:
+        parts.append(lake.silver(spec).select(
+            F.lit(spec.name).alias("dataset"), F.lit("silver").alias("layer"), "data_arquivo"))
+        parts.append(lake.bronze(spec).select(
+            F.lit(spec.name).alias("dataset"), F.lit("bronze").alias("layer"),
+            month_from_path("arquivo").alias("data_arquivo")))
+    parts.append(archive_index(lake.archives().select("path")).select(
+        "dataset", F.lit("archive").alias("layer"), "data_arquivo"))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    rows = union.where(F.col("dataset").isNotNull() & F.col("data_arquivo").isNotNull()).distinct().collect()
+    out: dict[tuple[str, str], set] = {}
+    for r in rows:
+        out.setdefault((r.dataset, r.layer), set()).add(r.data_arquivo)
+    return out
+
+
 @dataclass
 class MonthSources:
-    """Company and partner records of every month, each month taken from the
-    most refined layer that holds it (silver, then bronze, then archives)."""
-
-    companies: DataFrame
-    partners: DataFrame
-    months: dict[str, list] = field(default_factory=dict)
-
-
-def _dataset_records(lake: Lake, spec: DatasetSpec):
-    silver = lake.silver(spec)
-    silver_months = months_of(silver)
-    bronze = lake.bronze(spec).withColumn("data_arquivo", month_from_path("arquivo"))
-    bronze_months = [m for m in months_of(bronze.select("arquivo", "data_arquivo"))
-                     if m not in silver_months]
-    archives = archive_index(lake.archives().select("path")).where(
-        F.col("dataset") == spec.name
-    )
-    archive_months = [m for m in months_of(archives)
-                      if m not in silver_months and m not in bronze_months]
+    """Where each month of each dataset comes from: the most refined layer
+    that holds it (silver, then bronze, then archives)."""
+
+    lake: Lake
+    layers: dict[str, dict[str, list]]
+
+    def months(self, dataset: str) -> list:
+        return sorted(m for months in self.layers[dataset].values() for m in months)
+
+    def records(self, spec: DatasetSpec, months=None) -> DataFrame:
+        """Typed records of ``spec`` for ``months`` (default: all), parsed from
+        the layer each month comes from."""
+        wanted = set(self.months(spec.name) if months is None else months)
+        by_layer = {layer: sorted(set(ms) & wanted) for layer, ms in self.layers[spec.name].items()}
+        cols = list(spec.fields) + ["data_arquivo"]
+        parts = [self.lake.silver(spec).select(*cols).where(F.col("data_arquivo").isin(by_layer["silver"]))]
+        if by_layer["bronze"]:
+            lines = self.lake.bronze(spec).withColumn("data_arquivo", month_from_path("arquivo"))
+            lines = lines.where(F.col("data_arquivo").isin(by_layer["bronze"]))
+            parts.append(typed_records(lines, spec).select(*cols))
+        if by_layer["archive"]:
+            selected = select_archives(self.lake.archives(), datasets=[spec.name],
+                                       months=by_layer["archive"], with_content=True)
+            parts.append(typed_records(unpack_lines(selected), spec).select(*cols))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
-    cols = list(spec.fields) + ["data_arquivo"]
-    parts = [silver.select(*cols).where(F.col("data_arquivo").isin(silver_months))]
-    if bronze_months:
-        lines = bronze.where(F.col("data_arquivo").isin(bronze_months))
-        parts.append(typed_records(lines, spec).select(*cols))
-    if archive_months:
-        selected = select_archives(
-            lake.archives(), datasets=[spec.name], months=archive_months, with_content=True
-        )
-        lines = unpack_lines(selected).where(F.col("dataset") == spec.name)
-        parts.append(typed_records(lines, spec).select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, sorted(silver_months + bronze_months + archive_months)
+    @property
+    def companies(self) -> DataFrame:
+        return self.records(COMPANIES)
+
+    @property
+    def partners(self) -> DataFrame:
+        return self.records(PARTNERS)
 
 
 def month_sources(lake: Lake) -> MonthSources:
-    companies, company_months = _dataset_records(lake, COMPANIES)
-    partners, partner_months = _dataset_records(lake, PARTNERS)
-    return MonthSources(companies, partners, {"empresas": company_months, "socios": partner_months})
+    found = lake_month_sets(lake)
+    layers = {}
+    for spec in DATASET_SPECS:
+        silver = found.get((spec.name, "silver"), set())
+        bronze = found.get((spec.name, "bronze"), set()) - silver
+        archive = found.get((spec.name, "archive"), set()) - silver - bronze
+        layers[spec.name] = {"silver": sorted(silver), "bronze": sorted(bronze), "archive": sorted(archive)}
+    return MonthSources(lake, layers)
 
 
 @dataclass
@@ -219,15 +252,34 @@ def published_months(spark: SparkSession, gold_root: str) -> list:
 
 
 def _record_published(spark: SparkSession, gold_root: str, months: list) -> None:
-    rows = [(m, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)) for m in months]
+    """Append the months just committed to the published-months log."""
+    stamp = F.current_timestamp()
+    dates = F.array(*[F.lit(m) for m in months])
     (
-        spark.createDataFrame(rows, "data_arquivo date, published_at timestamp")
-        .coalesce(1)
+        spark.range(1)
+        .select(F.explode(dates).alias("data_arquivo"), stamp.alias("published_at"))
         .write.mode("append")
         .parquet(f"{gold_root}/{PUBLISHED_LOG}")
     )
 
 
+def _silver_for(spark: SparkSession, sources: MonthSources, spec: DatasetSpec, months: list,
+                staging_root: str) -> DataFrame:
+    """Records of ``months`` read from silver: given silver months as they
+    are, other months typed once from bronze or archives into
+    ``staging_root`` (replacing only those months)."""
+    given = [m for m in months if m in set(sources.layers[spec.name]["silver"])]
+    derived = [m for m in months if m not in set(given)]
+    cols = list(spec.fields) + ["data_arquivo"]
+    out = sources.lake.silver(spec).select(*cols).where(F.col("data_arquivo").isin(given))
+    if derived:
+        target = f"{staging_root}/{spec.name}"
+        write_months(sources.records(spec, derived), target)
+        staged = read_snapshots(spark, target).select(*cols).where(F.col("data_arquivo").isin(derived))
+        out = out.unionByName(staged)
+    return out
+
+
 def backfill(
     spark: SparkSession,
     lake: Lake,
@@ -239,21 +291,24 @@ def backfill(
     max_jobs: int | None = None,
     table: str | None = GOLD_TABLE,
     relocate_table: bool = False,
+    staging_root: str | None = None,
 ) -> BackfillReport:
     """Profile every month between ``start`` and ``end`` that has both datasets.
 
-    Months with only one dataset are skipped and reported.  Months are
-    processed in jobs of ``months_per_job`` months, each keyed on
-    (month, company) and written with dynamic partition overwrite, after
-    which the months are recorded as published.  With ``resume`` set, months
-    already recorded are not recomputed, and any partly written month (never
-    recorded) is recomputed and replaced whole, so a stopped backfill
-    restarted with the same arguments ends exactly as an uninterrupted one.
-    ``max_jobs`` bounds how many jobs this call runs.
+    Months with only one dataset are skipped and reported.  Months that are
+    not yet silver are typed once from bronze lines or archives into a
+    staging silver folder (default ``{gold_root}/_silver``, which table reads
+    ignore).  Months are then profiled in jobs of ``months_per_job`` months,
+    each keyed on (month, company) and written with dynamic partition
+    overwrite, after which the months are recorded as published.  With
+    ``resume`` set, months already recorded are not recomputed, and any
+    partly written month (never recorded) is recomputed and replaced whole,
+    so a stopped backfill restarted with the same arguments ends exactly as
+    an uninterrupted one.  ``max_jobs`` bounds how many jobs this call runs.
     """
     sources = month_sources(lake)
-    company_months = set(sources.months["empresas"])
-    partner_months = set(sources.months["socios"])
+    company_months = set(sources.months(COMPANIES.name))
+    partner_months = set(sources.months(PARTNERS.name))
     lo = _date(start) if start else None
     hi = _date(end) if end else None
     in_range = sorted(
@@ -271,6 +326,7 @@ def backfill(
     done = set(published_months(spark, gold_root)) if resume else set()
     report.already_published = [m for m in complete if m in done]
     todo = [m for m in complete if m not in done]
+    staging_root = staging_root or f"{gold_root}/_silver"
 
     jobs = 0
     for i in range(0, len(todo), months_per_job):
@@ -278,8 +334,8 @@ def backfill(
             report.remaining = todo[i:]
             break
         batch = todo[i : i + months_per_job]
-        c = sources.companies.where(F.col("data_arquivo").isin(batch))
-        p = sources.partners.where(F.col("data_arquivo").isin(batch))
+        c = _silver_for(spark, sources, COMPANIES, batch, staging_root)
+        p = _silver_for(spark, sources, PARTNERS, batch, staging_root)
         write_months(multi_month_profile(c, p, check=False), gold_root)
         _record_published(spark, gold_root, batch)
         report.computed += batch

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from regilake.operators.profile import company_profile
+from regilake.operators.profile import multi_month_profile
 from regilake.schemas import COMPANIES, PARTNERS
 from regilake.sources.archives import archive_index, unpack_lines
 from regilake.sources.bronze import typed_records
-from regilake.sources.snapshots import read_snapshots, write_month
+from regilake.sources.snapshots import read_snapshots, write_months
 
 BINARY_FILE = T.StructType(
     [
@@ -47,7 +47,7 @@ BRONZE_FILE_LINES = T.StructType(
 )
 
 
-def archive_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int = 1) -> DataFrame:
+def archive_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Landed archives as a stream, shaped like the batch archive listing.
 
     ``landing_glob`` selects the archive files, for example
@@ -80,7 +80,7 @@ def start_archive_ingest(
     bronze_root: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 16,
 ) -> StreamingQuery:
     """Unpack arriving archives into bronze lines under dataset and month."""
     lines = unpack_lines(_selected(archive_stream(spark, landing_glob, max_files_per_trigger)))
@@ -100,7 +100,7 @@ def start_companies_to_silver(
     silver_root: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 16,
 ) -> StreamingQuery:
     """Type arriving company line files (``arquivo, linha, conteudo``) into silver."""
     lines = (
@@ -135,15 +135,19 @@ class MonthProfilePublisher:
         if not touched:
             return
         bronze = read_snapshots(spark, self.bronze_root)
-        for month in sorted(touched):
-            m = F.lit(month)
-            of_month = bronze.where(F.col("data_arquivo") == m)
-            present = {r[0] for r in of_month.select("dataset").distinct().collect()}
-            if not {COMPANIES.name, PARTNERS.name} <= present:
-                continue
-            companies = typed_records(of_month.where(F.col("dataset") == COMPANIES.name), COMPANIES)
-            partners = typed_records(of_month.where(F.col("dataset") == PARTNERS.name), PARTNERS)
-            write_month(company_profile(companies, partners), self.gold_root, month)
+        touched_lines = bronze.where(F.col("data_arquivo").isin(touched))
+        datasets = touched_lines.groupBy("data_arquivo").agg(
+            F.collect_set("dataset").alias("datasets")
+        ).collect()
+        ready = [r.data_arquivo for r in datasets
+                 if {COMPANIES.name, PARTNERS.name} <= set(r.datasets)]
+        if not ready:
+            return
+        of_ready = bronze.where(F.col("data_arquivo").isin(ready))
+        companies = typed_records(of_ready.where(F.col("dataset") == COMPANIES.name), COMPANIES)
+        partners = typed_records(of_ready.where(F.col("dataset") == PARTNERS.name), PARTNERS)
+        gold = multi_month_profile(companies, partners, check=False)
+        write_months(gold, self.gold_root)
 
 
 def start_month_profiles(
@@ -152,7 +156,7 @@ def start_month_profiles(
     out_root: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 16,
 ) -> StreamingQuery:
     """Publish each month's gold once both datasets have landed; replace it
     when late archives of the month arrive."""
