@@ -23,8 +23,15 @@ STATE = ["natureza_juridica", "qualificacao_responsavel", "capital_social", "cod
 CUR, PREV = 1, 2
 
 
-def _month_span(df: DataFrame) -> DataFrame:
-    return df.agg(F.min("data_arquivo").alias("first"), F.max("data_arquivo").alias("last"))
+def _month_span(df: DataFrame):
+    """First and last snapshot month of a frame (one aggregate row)."""
+    row = df.agg(F.min("data_arquivo").alias("first"), F.max("data_arquivo").alias("last")).first()
+    return row["first"], row["last"]
+
+
+def _in_span(col: str, first, last, after_first: bool = True) -> F.Column:
+    lo = F.col(col) > F.lit(first) if after_first else F.col(col) >= F.lit(first)
+    return lo & (F.col(col) <= F.lit(last))
 
 
 def _with_previous(df: DataFrame, value_cols: list[str]) -> DataFrame:
@@ -35,11 +42,8 @@ def _with_previous(df: DataFrame, value_cols: list[str]) -> DataFrame:
     prev = df.select(
         F.add_months("data_arquivo", 1).alias("data_arquivo"), *value_cols, F.lit(PREV).alias("tag")
     )
-    span = _month_span(df)
-    both = cur.unionByName(prev).crossJoin(F.broadcast(span))
-    return both.where(
-        (F.col("data_arquivo") > F.col("first")) & (F.col("data_arquivo") <= F.col("last"))
-    ).drop("first", "last")
+    first, last = _month_span(df)
+    return cur.unionByName(prev).where(_in_span("data_arquivo", first, last))
 
 
 def _masks(df: DataFrame, key_cols: list[str], value_cols: list[str]) -> DataFrame:
@@ -100,11 +104,10 @@ def target_transitions(companies: DataFrame, partners: DataFrame) -> DataFrame:
     cur = targets.select("data_arquivo", "cnpj", F.lit(CUR).alias("tag"))
     prev = targets.select(F.add_months("data_arquivo", 1).alias("data_arquivo"), "cnpj",
                           F.lit(PREV).alias("tag"))
-    span = _month_span(span_source)
+    first, last = _month_span(span_source)
     masks = (
         cur.unionByName(prev)
-        .crossJoin(F.broadcast(span))
-        .where((F.col("data_arquivo") > F.col("first")) & (F.col("data_arquivo") <= F.col("last")))
+        .where(_in_span("data_arquivo", first, last))
         .groupBy("data_arquivo", "cnpj")
         .agg(F.bit_or("tag").alias("mask"))
     )
@@ -150,12 +153,12 @@ def company_history_scd(companies: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("cnpj", *STATE).orderBy("data_arquivo")
     islands = versions.withColumn("island", _month_index("data_arquivo") - F.row_number().over(w))
-    last = _month_span(companies).select(F.col("last"))
+    _, last = _month_span(companies)
     runs = islands.groupBy("cnpj", *STATE, "island").agg(
         F.min("data_arquivo").alias("valid_from"), F.max("data_arquivo").alias("valid_to")
     )
-    return runs.crossJoin(F.broadcast(last)).select(
-        "cnpj", *STATE, "valid_from", "valid_to", (F.col("valid_to") == F.col("last")).alias("is_current")
+    return runs.select(
+        "cnpj", *STATE, "valid_from", "valid_to", (F.col("valid_to") == F.lit(last)).alias("is_current")
     )
 
 

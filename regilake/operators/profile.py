@@ -87,6 +87,20 @@ def foreign_flags(
     )
 
 
+def attach_counts(companies: DataFrame, counts: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Left-join per-key partner counts to company rows; no partners gives 0."""
+    joined = companies.join(counts.select(*keys, "qtde_socios"), on=list(keys), how="left")
+    return joined.withColumn("qtde_socios", F.coalesce("qtde_socios", F.lit(0).cast("bigint")))
+
+
+def attach_flags(df: DataFrame, flags: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Left-join per-key foreign flags to company rows; no partners gives false."""
+    joined = df.join(flags.select(*keys, "flag_socio_estrangeiro"), on=list(keys), how="left")
+    return joined.withColumn(
+        "flag_socio_estrangeiro", F.coalesce("flag_socio_estrangeiro", F.lit(False))
+    )
+
+
 def profile_rows(
     companies: DataFrame,
     partners: DataFrame,

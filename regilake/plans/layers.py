@@ -20,6 +20,11 @@ from regilake.sources.snapshots import read_snapshots, write_months
 from regilake.sources.storage import fresh_folder
 
 
+def normalize_capital(companies: DataFrame) -> DataFrame:
+    """Replace the capital text of company records with its 32-bit float value."""
+    return companies.withColumn("capital_social", capital_float(F.col("capital_social").cast("string")))
+
+
 def lines_to_silver(lines: DataFrame, spec: DatasetSpec, silver_root: str) -> None:
     """Type landed lines of ``spec`` and write them as silver snapshots."""
     write_months(typed_records(lines, spec), silver_root)
