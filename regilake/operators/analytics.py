@@ -192,7 +192,7 @@ def name_search_job(spark: SparkSession, lake_root: str, term: str = "credito va
     return name_search(Lake(spark, lake_root).companies(), term)
 
 
-# ------------------------------------------------------ reference SQL (tests)
+# ------------------------------------- equivalent SQL, used by the tests
 
 _PROFILE = """
 WITH s AS (

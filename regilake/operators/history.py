@@ -230,7 +230,10 @@ def merge_profile(current: DataFrame | None, month_profile: DataFrame) -> DataFr
     newer = F.col("u.cnpj").isNotNull() & (
         F.col("c.cnpj").isNull() | (F.col("u.m") >= F.col("c.last_seen"))
     )
-    pick = lambda name: F.when(newer, F.col(f"u.{name}")).otherwise(F.col(f"c.{name}")).alias(name)
+
+    def pick(name: str) -> F.Column:
+        return F.when(newer, F.col(f"u.{name}")).otherwise(F.col(f"c.{name}")).alias(name)
+
     return joined.select(
         F.coalesce(F.col("c.cnpj"), F.col("u.cnpj")).alias("cnpj"),
         pick("qtde_socios"),
@@ -306,7 +309,7 @@ def merge_current_profile_job(spark: SparkSession, lake_root: str, state_root: s
     return merge_current_profile(spark, lake.companies(), lake.partners(), state_root)
 
 
-# ------------------------------------------------------ reference SQL (tests)
+# ------------------------------------- equivalent SQL, used by the tests
 
 _STATE_COLS = "natureza_juridica, qualificacao_responsavel, capital_social, cod_porte"
 _MONTHS = "(SELECT min(data_arquivo) AS lo, max(data_arquivo) AS hi FROM empresas)"
@@ -432,7 +435,7 @@ SELECT cnpj, min(data_arquivo) AS first_month, max(data_arquivo) AS last_month,
 FROM empresas WHERE cnpj IS NOT NULL GROUP BY cnpj
 """
 
-REFERENCE_CASES = {
+SQL_CASES = {
     "company_changes": (company_changes_job, COMPANY_CHANGES_SQL),
     "partner_churn": (partner_churn_job, PARTNER_CHURN_SQL),
     "target_transitions": (target_transitions_job, TARGET_TRANSITIONS_SQL),

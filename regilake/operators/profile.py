@@ -221,7 +221,7 @@ def multi_month_profile_job(spark: SparkSession, lake_root: str) -> DataFrame:
     return multi_month_profile(lake.companies(), lake.partners())
 
 
-# ------------------------------------------------------ reference SQL (tests)
+# ------------------------------------- equivalent SQL, used by the tests
 
 # A code is foreign when, trimmed of spaces, it is an optional plus sign and
 # digits whose value is 23.

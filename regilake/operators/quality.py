@@ -316,7 +316,7 @@ def bronze_repeated_lines_job(spark: SparkSession, lake_root: str) -> DataFrame:
     return bronze_repeated_lines(lake.company_lines().unionByName(lake.partner_lines()))
 
 
-# ------------------------------------------------------ reference SQL (tests)
+# ------------------------------------- equivalent SQL, used by the tests
 
 COMPANIES_WITHOUT_PARTNERS_SQL = """
 SELECT e.data_arquivo, e.cnpj, e.razao_social, e.cod_porte FROM empresas e

@@ -1,7 +1,7 @@
 """Schemas of every layer and the dataset specifications.
 
-Column names keep the register's own Portuguese names because they are the
-data contract shared with downstream consumers.
+Column names keep the register's own Portuguese names because downstream
+consumers read them.
 """
 
 from __future__ import annotations

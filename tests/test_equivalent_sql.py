@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables.
+"""Each query against equivalent SQL, run by DuckDB over the same tables.
 
 Run on the regular tables and on the small ``odd`` copy with nulls,
 repeated rows and repeated keys.
@@ -40,16 +40,16 @@ CASES = {
     "partner_role_summary": (analytics.partner_role_summary_job, analytics.PARTNER_ROLE_SUMMARY_SQL),
     "hot_key_profile": (analytics.hot_key_profile_job, analytics.HOT_KEY_PROFILE_SQL),
 }
-CASES.update(history.REFERENCE_CASES)
+CASES.update(history.SQL_CASES)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, medium_dir, name):
+def test_matches_equivalent_sql(spark, medium_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, medium_dir), sql, medium_dir)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_equivalent_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)

@@ -70,7 +70,10 @@ def test_profile_invariants(spark, companies, partners):
         if r.cnpj is None:
             assert (r.qtde_socios, r.flag_socio_estrangeiro, r.doc_alvo) == (0, False, False)
     doubled = profile_rows(c, p.unionByName(p))
-    key = lambda r: repr(tuple(r))
+
+    def key(r):
+        return repr(tuple(r))
+
     assert sorted(map(key, doubled.collect())) == sorted(map(key, rows))
     two_joins = attach_flags(attach_counts(c, partner_counts(p)), foreign_flags(p))
     cols = ["cnpj", "cod_porte", "data_arquivo", "qtde_socios", "flag_socio_estrangeiro"]
