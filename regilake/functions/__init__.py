@@ -11,6 +11,7 @@ from regilake.functions.parsing import (
     capital_float,
     csv_field,
     csv_fields,
+    csv_record,
     decode_line,
     field_count,
     is_plain_decimal,
@@ -36,6 +37,7 @@ __all__ = [
     "capital_float",
     "csv_field",
     "csv_fields",
+    "csv_record",
     "decode_line",
     "field_count",
     "is_foreign",

@@ -4,10 +4,11 @@ A landed line is headerless ``;``-separated text in ISO-8859-1 where every
 field may be wrapped in double quotes and a doubled quote inside quotes
 stands for one quote.  A backslash is an ordinary character.
 
-The fields of a line are found with one regular expression
-(``regexp_extract_all``), so a line is split in a single pass without any
-Python on the executors and every field stays addressable by position, which
-the validation reports need.
+Records are parsed with Spark's CSV parser (``from_csv``) under a fixed
+all-text schema.  Reports that need to know how many fields a line really
+has use ``csv_fields``, which finds the fields with one regular expression
+(``regexp_extract_all``) so every field stays addressable by position; both
+give the same values.  No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -34,6 +35,25 @@ def decode_line(raw: Column | str, encoding: str = "ISO-8859-1") -> Column:
     return F.regexp_replace(F.decode(_col(raw), encoding), "\r\\z", "")
 
 
+# Stands for "missing" in the CSV parser so that a quoted empty field can be
+# told apart from an unquoted one; it cannot occur in a decoded line.
+_MISSING = "\u0000"
+
+
+def csv_record(line: Column | str, names, keep_empty: bool = False) -> Column:
+    """A struct of the line's first ``len(names)`` fields, as text.
+
+    Extra fields are dropped and missing ones are null.  An empty field is
+    null, unless ``keep_empty`` is set, in which case a quoted empty field is
+    the empty string (an unquoted empty field is still null).
+    """
+    schema = ", ".join(f"`{n}` STRING" for n in names)
+    options = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    if keep_empty:
+        options.update({"nullValue": _MISSING, "emptyValue": ""})
+    return F.from_csv(_col(line), schema, options)
+
+
 def csv_fields(line: Column | str) -> Column:
     """Raw fields of a decoded line, quotes still in place.
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regilake.functions.parsing import capital_decimal as capital_decimal_expr
-from regilake.functions.parsing import capital_float, csv_field
+from regilake.functions.parsing import capital_float, csv_record, decode_line
 from regilake.schemas import COMPANIES, PARTNERS, DatasetSpec
-from regilake.sources.bronze import split_lines, text_records, typed_records, with_month
+from regilake.sources.bronze import text_records, typed_records
 from regilake.sources.exports import export_json_lines, read_json_lines
 from regilake.sources.lake import Lake
 from regilake.sources.snapshots import read_snapshots, write_months
@@ -44,8 +44,9 @@ def text_schema(spec: DatasetSpec) -> T.StructType:
 
 def capital_decimal(lines: DataFrame) -> DataFrame:
     """Share capital of landed company lines as text, float and decimal(18,2)."""
-    parsed = split_lines(with_month(lines))
-    text = csv_field(F.col("fields"), 5)
+    line = decode_line("conteudo")
+    parsed = lines.withColumn("line", line).where(F.col("line") != "")
+    text = csv_record("line", COMPANIES.fields)["capital_social"]
     return parsed.select(
         "arquivo",
         "linha",

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from regilake.functions.dates import month_from_path
 from regilake.functions.parsing import (
     capital_float,
-    csv_field,
     csv_fields,
+    csv_record,
     decode_line,
     parse_int,
 )
@@ -56,6 +56,13 @@ def _typed(name: str, value):
     return value
 
 
+def _records(lines: DataFrame, spec: DatasetSpec, keep_empty: bool, encoding: str) -> DataFrame:
+    decoded = with_month(lines).withColumn("line", decode_line("conteudo", encoding))
+    return decoded.where(F.col("line") != "").withColumn(
+        "record", csv_record("line", spec.fields, keep_empty)
+    )
+
+
 def typed_records(
     lines: DataFrame, spec: DatasetSpec, keep: tuple[str, ...] = (), encoding: str = "ISO-8859-1"
 ) -> DataFrame:
@@ -64,12 +71,8 @@ def typed_records(
     ``keep`` names extra input columns (for instance ``arquivo`` and
     ``linha``) carried to the output in front of the fields.
     """
-    parsed = split_lines(with_month(lines), encoding)
-    fields = F.col("fields")
-    cols = [
-        _typed(name, csv_field(fields, i + 1)).alias(name)
-        for i, name in enumerate(spec.fields)
-    ]
+    parsed = _records(lines, spec, False, encoding)
+    cols = [_typed(name, F.col(f"record.{name}")).alias(name) for name in spec.fields]
     return parsed.select(*keep, *cols, "data_arquivo")
 
 
@@ -81,12 +84,8 @@ def text_records(
     A quoted empty field is the empty string, a missing field null; values
     are untrimmed and surplus fields are dropped.
     """
-    parsed = split_lines(with_month(lines), encoding)
-    fields = F.col("fields")
-    cols = [
-        csv_field(fields, i + 1, keep_empty=True).alias(name)
-        for i, name in enumerate(spec.fields)
-    ]
+    parsed = _records(lines, spec, True, encoding)
+    cols = [F.col(f"record.{name}").alias(name) for name in spec.fields]
     return parsed.select(*keep, *cols, "data_arquivo")
 
 
