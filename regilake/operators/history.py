@@ -204,6 +204,69 @@ def profile_changes(companies: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
+def capital_changes(companies: DataFrame, min_ratio: float = 1.0) -> DataFrame:
+    """Share-capital moves between consecutive months.
+
+    Keys with exactly one distinct, non-null capital value in a month and in
+    the month before are compared; a row is emitted when the value changed
+    and the larger value is at least ``min_ratio`` times the smaller one (a
+    move to or from zero always qualifies).  ``ratio`` is new / previous,
+    null when the previous value is zero.
+    """
+    per_key = (
+        companies.where(F.col("cnpj").isNotNull())
+        .groupBy("data_arquivo", "cnpj")
+        .agg(
+            F.count_distinct("capital_social").alias("values"),
+            F.count_if(F.col("capital_social").isNull()).alias("nulls"),
+            F.max("capital_social").alias("capital"),
+        )
+        .where((F.col("values") == 1) & (F.col("nulls") == 0))
+        .select("data_arquivo", "cnpj", "capital")
+    )
+    prev = per_key.select(
+        F.add_months("data_arquivo", 1).alias("data_arquivo"), "cnpj",
+        F.col("capital").alias("prev_capital"),
+    )
+    hi = F.greatest("capital", "prev_capital").cast("double")
+    lo = F.least("capital", "prev_capital").cast("double")
+    big_enough = (lo == 0) | (hi >= lo * F.lit(float(min_ratio)))
+    ratio = F.when(F.col("prev_capital") != 0, F.col("capital").cast("double") / F.col("prev_capital"))
+    return (
+        per_key.join(prev, ["data_arquivo", "cnpj"])
+        .where((F.col("capital") != F.col("prev_capital")) & big_enough)
+        .select("data_arquivo", "cnpj", "prev_capital", "capital", ratio.alias("ratio"))
+    )
+
+
+def partner_tenure(partners: DataFrame) -> DataFrame:
+    """Per company and month: how long its current partners have been in place.
+
+    A document's tenure in a month is the number of consecutive months, up
+    to and including that month, in which it was a partner of the company.
+    Output per (month, key): ``partners`` (distinct documents),
+    ``new_partners`` (tenure 1, counted only after the first month of the
+    data), ``max_tenure`` and ``avg_tenure``.
+    """
+    docs = (
+        partners.where(F.col("cnpj").isNotNull() & F.col("documento_socio").isNotNull())
+        .select("data_arquivo", "cnpj", "documento_socio")
+        .distinct()
+    )
+    w = Window.partitionBy("cnpj", "documento_socio").orderBy("data_arquivo")
+    island = _month_index("data_arquivo") - F.row_number().over(w)
+    runs = docs.withColumn("island", island)
+    w_run = Window.partitionBy("cnpj", "documento_socio", "island").orderBy("data_arquivo")
+    tenure = runs.withColumn("tenure", F.row_number().over(w_run))
+    first, _ = _month_span(partners)
+    return tenure.groupBy("data_arquivo", "cnpj").agg(
+        F.count(F.lit(1)).alias("partners"),
+        F.count_if((F.col("tenure") == 1) & (F.col("data_arquivo") > F.lit(first))).alias("new_partners"),
+        F.max("tenure").cast("int").alias("max_tenure"),
+        F.avg("tenure").alias("avg_tenure"),
+    )
+
+
 # ------------------------------------------------------- current-state merge
 
 CURRENT_COLUMNS = ["cnpj", "qtde_socios", "flag_socio_estrangeiro", "doc_alvo", "first_seen", "last_seen"]
@@ -269,6 +332,14 @@ def merge_current_profile(spark: SparkSession, companies: DataFrame, partners: D
 # ---------------------------------------------------------------- lake jobs
 
 
+def capital_changes_job(spark: SparkSession, lake_root: str, min_ratio: float = 1.0) -> DataFrame:
+    return capital_changes(Lake(spark, lake_root).companies(), min_ratio)
+
+
+def partner_tenure_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    return partner_tenure(Lake(spark, lake_root).partners())
+
+
 def company_changes_job(spark: SparkSession, lake_root: str) -> DataFrame:
     return company_changes(Lake(spark, lake_root).companies())
 
