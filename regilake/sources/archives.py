@@ -152,12 +152,13 @@ def _unpack_batches(batches: Iterable[pa.RecordBatch], batch_lines: int) -> Iter
         )
 
     for batch in batches:
-        cols = batch.to_pydict()
-        for path, content, ds, month, page in zip(
-            cols["path"], cols["content"], cols["dataset"], cols["data_arquivo"], cols["page"]
-        ):
-            zf = _open(path, content)
-            key = (ds, month, page)
+        paths, contents = batch.column("path"), batch.column("content")
+        datasets, months, pages = batch.column("dataset"), batch.column("data_arquivo"), batch.column("page")
+        for i in range(batch.num_rows):
+            # One archive's bytes are copied into Python at a time.
+            path = paths[i].as_py()
+            zf = _open(path, contents[i].as_py())
+            key = (datasets[i].as_py(), months[i].as_py(), pages[i].as_py())
             for info in zf.infolist():
                 if info.is_dir():
                     continue
@@ -197,10 +198,11 @@ def _list_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ]
     )
     for batch in batches:
-        cols = batch.to_pydict()
+        paths, contents = batch.column("path"), batch.column("content")
         out = {name: [] for name in schema.names}
-        for path, content in zip(cols["path"], cols["content"]):
-            zf = _open(path, content)
+        for i in range(batch.num_rows):
+            path = paths[i].as_py()
+            zf = _open(path, contents[i].as_py())
             for info in zf.infolist():
                 count = 0
                 if not info.is_dir():
