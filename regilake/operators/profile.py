@@ -190,13 +190,20 @@ def target_companies(companies: DataFrame, partners: DataFrame, **rules) -> Data
 # ---------------------------------------------------------------- lake jobs
 
 
-def company_profile_job(spark: SparkSession, lake_root: str, month=None) -> DataFrame:
-    """Gold profile of ``month`` (default: the latest silver month)."""
+def company_profile_job(spark: SparkSession, lake_root: str, month=None,
+                        gold_root: str | None = None) -> DataFrame:
+    """Publish the gold profile of ``month`` (default: the latest silver
+    month), replacing that month only; returns the published rows."""
+    from regilake.sources.snapshots import read_month, write_month
+    from regilake.sources.storage import fresh_folder
+
     lake = Lake(spark, lake_root)
     companies = lake.companies()
     if month is None:
         month = latest_month(companies)
-    return company_profile(companies, lake.partners(), month=month)
+    gold_root = gold_root or fresh_folder(spark, "gold")
+    write_month(company_profile(companies, lake.partners(), month=month), gold_root, month)
+    return read_month(spark, gold_root, month).select(*GOLD_COLUMNS)
 
 
 def partner_counts_job(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -216,9 +223,17 @@ def target_companies_job(spark: SparkSession, lake_root: str) -> DataFrame:
     return target_companies(lake.companies(), lake.partners())
 
 
-def multi_month_profile_job(spark: SparkSession, lake_root: str) -> DataFrame:
+def multi_month_profile_job(spark: SparkSession, lake_root: str,
+                            gold_root: str | None = None) -> DataFrame:
+    """Publish the gold profile of every silver month in one job, partitioned
+    by month; returns the published rows."""
+    from regilake.sources.snapshots import read_snapshots, write_months
+    from regilake.sources.storage import fresh_folder
+
     lake = Lake(spark, lake_root)
-    return multi_month_profile(lake.companies(), lake.partners())
+    gold_root = gold_root or fresh_folder(spark, "gold")
+    write_months(multi_month_profile(lake.companies(), lake.partners()), gold_root)
+    return read_snapshots(spark, gold_root).select("data_arquivo", *GOLD_COLUMNS)
 
 
 # ------------------------------------- equivalent SQL, used by the tests

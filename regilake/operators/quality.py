@@ -294,16 +294,29 @@ def snapshot_quality_summary_job(spark: SparkSession, lake_root: str) -> DataFra
     return snapshot_quality_summary(lake.companies(), lake.partners())
 
 
-def bronze_parse_quarantine_job(spark: SparkSession, lake_root: str, out_root: str | None = None):
-    """Write rejected company lines to a quarantine folder; read them back.
+def load_companies_with_quarantine(lines: DataFrame, silver_root: str, quarantine_root: str) -> None:
+    """Load every company line into silver and write the lines that break a
+    field rule to a quarantine folder by reason.
 
-    Loading into silver is not affected: every line is still typed by
-    ``companies_to_silver``.
+    Validation never filters the load: silver receives all lines, typed as
+    ``companies_to_silver`` types them.
     """
-    out_root = out_root or fresh_folder(spark, "quarantine") + "/company_lines"
-    rejected = bronze_parse_quarantine(Lake(spark, lake_root).company_lines())
-    rejected.write.mode("overwrite").partitionBy("reason").parquet(out_root)
-    return spark.read.parquet(out_root).select("arquivo", "linha", "reason", "raw")
+    from regilake.plans.layers import lines_to_silver
+
+    lines_to_silver(lines, COMPANIES, silver_root)
+    rejected = bronze_parse_quarantine(lines)
+    rejected.write.mode("overwrite").partitionBy("reason").parquet(quarantine_root)
+
+
+def bronze_parse_quarantine_job(spark: SparkSession, lake_root: str, out_root: str | None = None):
+    """Load company lines into silver with a quarantine of rule-breaking
+    lines; returns the quarantined rows."""
+    out_root = out_root or fresh_folder(spark, "load-companies")
+    quarantine = f"{out_root}/quarantine/company_lines"
+    load_companies_with_quarantine(
+        Lake(spark, lake_root).company_lines(), f"{out_root}/silver/empresas", quarantine
+    )
+    return spark.read.parquet(quarantine).select("arquivo", "linha", "reason", "raw")
 
 
 def bronze_file_control_job(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from regilake.operators.profile import company_profile_job, multi_month_profile_job
+from regilake.operators.profile import company_profile, multi_month_profile
+from regilake.sources.lake import Lake, latest_month
 
 
 def plan_text(df) -> str:
@@ -10,7 +11,9 @@ def plan_text(df) -> str:
 
 
 def test_profile_scans_partners_once_with_pruned_columns(spark, medium_dir):
-    text = plan_text(company_profile_job(spark, medium_dir))
+    lake = Lake(spark, medium_dir)
+    companies = lake.companies()
+    text = plan_text(company_profile(companies, lake.partners(), month=latest_month(companies)))
     assert text.count("socios.parquet") == 1
     assert text.count("empresas.parquet") == 1
     assert "ReadSchema: struct<cnpj:string,cod_porte:string,data_arquivo:date>" in text
@@ -20,7 +23,8 @@ def test_profile_scans_partners_once_with_pruned_columns(spark, medium_dir):
 
 
 def test_multi_month_profile_has_one_join(spark, medium_dir):
-    text = plan_text(multi_month_profile_job(spark, medium_dir))
-    assert text.count("Join LeftOuter") + text.count("BroadcastHashJoin") >= 1
+    lake = Lake(spark, medium_dir)
+    text = plan_text(multi_month_profile(lake.companies(), lake.partners()))
     joins = sum(text.count(k) for k in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin"))
     assert joins == 1
+    assert "Python" not in text
