@@ -43,9 +43,11 @@ def text_schema(spec: DatasetSpec) -> T.StructType:
 
 
 def read_register_text_fields(spark: SparkSession, path: str, spec: DatasetSpec,
-                              encoding: str = "ISO-8859-1", keep_empty: bool = False) -> DataFrame:
+                              encoding: str = "ISO-8859-1", keep_empty: bool = False,
+                              multi_line: bool = False) -> DataFrame:
     """Every field as text; with ``keep_empty`` a quoted empty field is the
-    empty string rather than null."""
+    empty string rather than null.  ``multi_line`` lets a quoted value span
+    line breaks (each file is then read by one task)."""
     reader = (
         spark.read.schema(text_schema(spec))
         .option("header", False)
@@ -54,6 +56,7 @@ def read_register_text_fields(spark: SparkSession, path: str, spec: DatasetSpec,
         .option("escape", '"')
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
     )
     if keep_empty:
         reader = reader.option("nullValue", _NO_NULL_TOKEN).option("emptyValue", "")
