@@ -41,6 +41,8 @@ log = logging.getLogger("regilake.pipeline")
 
 DATASET_SPECS = (COMPANIES, PARTNERS)
 PUBLISHED_LOG = "_published"
+# Files per gold month in multi-month writes.
+GOLD_FILES_PER_MONTH = 16
 
 
 class IncompleteMonthError(ValueError):
@@ -336,7 +338,8 @@ def backfill(
         batch = todo[i : i + months_per_job]
         c = _silver_for(spark, sources, COMPANIES, batch, staging_root)
         p = _silver_for(spark, sources, PARTNERS, batch, staging_root)
-        write_months(multi_month_profile(c, p, check=False), gold_root)
+        write_months(multi_month_profile(c, p, check=False), gold_root,
+                     files_per_partition=GOLD_FILES_PER_MONTH)
         _record_published(spark, gold_root, batch)
         report.computed += batch
         jobs += 1

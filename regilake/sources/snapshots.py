@@ -31,13 +31,22 @@ def write_months(
     root: str,
     partition: str | tuple[str, ...] = PARTITION,
     max_records_per_file: int = 5_000_000,
+    files_per_partition: int | None = None,
+    spread_by: tuple[str, ...] = ("cnpj",),
 ) -> None:
     """Write a multi-month frame, replacing exactly the partitions it contains.
 
     Files are capped at ``max_records_per_file`` rows so that a month that
     arrives through one task (one archive) is still read back in parallel.
+    With ``files_per_partition`` the rows are first hash-partitioned on the
+    partition columns plus a bucket of ``spread_by``, so each month is
+    written by about that many tasks instead of every task writing a small
+    file for every month it holds.
     """
     cols = (partition,) if isinstance(partition, str) else tuple(partition)
+    if files_per_partition:
+        bucket = F.pmod(F.xxhash64(*spread_by), F.lit(files_per_partition))
+        df = df.repartition(*[F.col(c) for c in cols], bucket)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
