@@ -4,8 +4,11 @@ Per-company distinct counts use DataSketches HLL sketches
 (``hll_sketch_agg``): a sketch starts as a short exact list of hashed
 values and only grows into a fixed-size register array for companies with
 many distinct documents, so memory per group follows the group's size.
-Per-month counts use ``approx_count_distinct`` (HyperLogLog++) with a
-2% error budget split to a relative standard deviation of 0.5%.
+Per-month counts use the same sketches with ``lg_k = 16`` (relative standard
+error about 0.4%, so the 2% budget is five standard errors).  Unlike
+``approx_count_distinct`` at that precision, whose fixed 65,536-register
+buffer makes the generated aggregation code very large, a sketch is one
+binary buffer per group.
 Quantiles use ``percentile_approx`` whose rank error is at most
 ``n / accuracy``.
 """
@@ -19,7 +22,7 @@ from regilake.functions.rules import CANONICAL_SIZE_CODES
 from regilake.sources.lake import Lake
 
 SKETCH_LG_K = 14
-MONTH_RSD = 0.005
+MONTH_LG_K = 16
 QUANTILE_ACCURACY = 10000
 
 
@@ -32,11 +35,11 @@ def approx_partner_counts(partners: DataFrame, lg_k: int = SKETCH_LG_K) -> DataF
     )
 
 
-def approx_distinct_documents(partners: DataFrame, rsd: float = MONTH_RSD) -> DataFrame:
+def approx_distinct_documents(partners: DataFrame, lg_k: int = MONTH_LG_K) -> DataFrame:
     """Estimated distinct documents and distinct companies per month."""
     return partners.groupBy("data_arquivo").agg(
-        F.approx_count_distinct("documento_socio", rsd).alias("documents"),
-        F.approx_count_distinct("cnpj", rsd).alias("companies"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("documento_socio", lg_k)).alias("documents"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("cnpj", lg_k)).alias("companies"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regilake.operators.profile import profile_rows
-from regilake.sources.lake import Lake
+from regilake.sources.lake import Lake, months_of
 from regilake.sources.storage import fresh_folder
 
 STATE = ["natureza_juridica", "qualificacao_responsavel", "capital_social", "cod_porte"]
@@ -311,15 +311,19 @@ def merge_current_profile(spark: SparkSession, companies: DataFrame, partners: D
                           state_root: str) -> DataFrame:
     """Merge every month, in order, into a keyed current-state table.
 
-    Each merged version is written to its own folder and read back, which
-    cuts the lineage so the plan does not grow with the number of months and
-    a lost executor never recomputes earlier merges.
+    The per-month collapsed profile is computed for all months in one job
+    and stored partitioned by month; each merge step then reads only its
+    month.  Each merged version is written to its own folder and read back,
+    which cuts the lineage so the plan does not grow with the number of
+    months and a lost executor never recomputes earlier merges.
     """
-    from regilake.sources.lake import months_of
+    from regilake.sources.snapshots import read_snapshots, write_months
 
-    collapsed = _collapsed_profile(companies, partners)
+    monthly = f"{state_root}/monthly_profile"
+    write_months(_collapsed_profile(companies, partners), monthly)
+    collapsed = read_snapshots(spark, monthly)
     current = None
-    for i, m in enumerate(months_of(companies.where(F.col("cnpj").isNotNull()))):
+    for i, m in enumerate(months_of(collapsed)):
         step = merge_profile(current, collapsed.where(F.col("data_arquivo") == F.lit(m)))
         path = f"{state_root}/version={i:04d}"
         step.select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(path)
