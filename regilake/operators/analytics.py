@@ -2,7 +2,8 @@
 
 Every report is an aggregation keyed on the month plus its own dimension;
 partial aggregation runs before each shuffle.  Rankings use
-``top_k_per_group`` so a month is never ranked inside a single task.
+``top_k_per_group``, whose partial group limit keeps a month from being
+ranked whole inside a single task.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def top_companies_by_partners(companies: DataFrame, partners: DataFrame, k: int
         "data_arquivo", "cnpj", F.coalesce("qtde_socios", F.lit(0).cast("bigint")).alias("qtde_socios")
     )
     top = top_k_per_group(
-        ranked, ["data_arquivo"], [F.col("qtde_socios").desc(), F.col("cnpj").asc()], k, ["cnpj"]
+        ranked, ["data_arquivo"], [F.col("qtde_socios").desc(), F.col("cnpj").asc()], k
     )
     return top.select("data_arquivo", F.col("rank").cast("int"), "cnpj", "qtde_socios")
 
@@ -94,7 +95,6 @@ def shared_documents(partners: DataFrame, k: int = 50) -> DataFrame:
         ["data_arquivo"],
         [F.col("companies").desc(), F.col("documento_socio").asc()],
         k,
-        ["documento_socio"],
     )
     return top.select("data_arquivo", F.col("rank").cast("int"), "documento_socio", "companies")
 
@@ -122,7 +122,7 @@ def hot_key_profile(companies: DataFrame, partners: DataFrame, k: int = 3) -> Da
         )
     )
     top = top_k_per_group(
-        per_key, ["data_arquivo"], [F.col("partner_rows").desc(), F.col("cnpj").asc()], k, ["cnpj"]
+        per_key, ["data_arquivo"], [F.col("partner_rows").desc(), F.col("cnpj").asc()], k
     )
     company_rows = (
         companies.where(F.col("cnpj").isNotNull())

@@ -1,10 +1,11 @@
 """Top-k rows per group without sending a whole group to one task.
 
-A window partitioned only by a coarse key (such as the month) would put
-every row of that key in a single task.  ``top_k_per_group`` ranks rows
-first inside (group, hash bucket) partitions, keeps k per bucket, and ranks
-the at most ``k * buckets`` survivors of each group in a second window.  The
-result equals a single ranking as long as the order is total.
+A ``row_number() <= k`` filter over a window partitioned by a coarse key
+(such as the month) is planned by Spark with a partial group limit before
+the shuffle (``WindowGroupLimit ... Partial``): every map task sorts its own
+rows and keeps at most k per group, so the final window of a group receives
+at most ``k`` rows per map task instead of the whole group.  The order must
+be total for the ranking to be deterministic.
 """
 
 from __future__ import annotations
@@ -14,29 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-
 
 def top_k_per_group(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[Column],
     k: int,
-    bucket_key: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
     rank_col: str = "rank",
 ) -> DataFrame:
-    """Rows ranked 1..k within each group by ``order`` (which must be total).
-
-    ``bucket_key`` names the columns hashed to spread a group over
-    ``buckets`` partial rankings.
-    """
-    bucket = F.pmod(F.xxhash64(*bucket_key), F.lit(buckets))
-    first = (
-        df.withColumn("_b", bucket)
-        .withColumn("_r", F.row_number().over(Window.partitionBy(*group_cols, "_b").orderBy(*order)))
-        .where(F.col("_r") <= k)
-        .drop("_b", "_r")
-    )
-    w2 = Window.partitionBy(*group_cols).orderBy(*order)
-    return first.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
+    """Rows ranked 1..k within each group by ``order`` (which must be total)."""
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)

@@ -28,3 +28,11 @@ def test_multi_month_profile_has_one_join(spark, medium_dir):
     joins = sum(text.count(k) for k in ("SortMergeJoin", "BroadcastHashJoin", "ShuffledHashJoin"))
     assert joins == 1
     assert "Python" not in text
+
+
+def test_top_k_limits_groups_before_the_shuffle(spark, medium_dir):
+    from regilake.operators.analytics import top_companies_by_partners
+
+    lake = Lake(spark, medium_dir)
+    text = plan_text(top_companies_by_partners(lake.companies(), lake.partners()))
+    assert "WindowGroupLimit" in text and "Partial" in text
