@@ -53,3 +53,14 @@ def test_matches_equivalent_sql(spark, medium_dir, name):
 def test_matches_equivalent_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_equivalent_sql_without_ansi(spark, small_dir, name):
+    job, sql = CASES[name]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(job(spark, small_dir), sql, small_dir)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
