@@ -54,6 +54,13 @@ def csv_record(line: Column | str, names, keep_empty: bool = False) -> Column:
     return F.from_csv(_col(line), schema, options)
 
 
+def is_blank_line(raw: Column | str) -> Column:
+    """True when a line's bytes are empty or a lone carriage return, so the
+    line holds no record; decided on the bytes, without decoding."""
+    r = _col(raw)
+    return (F.length(r) == 0) | (r == F.lit(bytearray(b"\r")))
+
+
 def csv_fields(line: Column | str) -> Column:
     """Raw fields of a decoded line, quotes still in place.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regilake.functions.dates import month_from_path, month_text
-from regilake.functions.parsing import decode_line
+from regilake.functions.parsing import is_blank_line
 from regilake.schemas import COMPANIES, PARTNERS
 from regilake.sources.archives import archive_index
 from regilake.sources.lake import Lake
@@ -31,7 +31,7 @@ def lake_months(lake: Lake) -> DataFrame:
         )
         bronze = (
             lake.bronze(spec)
-            .where(decode_line("conteudo") != "")
+            .where(~is_blank_line("conteudo"))
             .groupBy(month_from_path("arquivo").alias("data_arquivo"))
             .agg(F.count(F.lit(1)).alias("units"))
             .select(F.lit("bronze").alias("layer"), F.lit(spec.name).alias("dataset"),

@@ -19,7 +19,7 @@ from regilake.functions.parsing import (
 from regilake.functions.rules import CANONICAL_SIZE_CODES, TARGET_SIZE_CODE, is_foreign
 from regilake.schemas import COMPANIES, PARTNERS
 from regilake.sources.bronze import dataset_from_path, split_lines, with_month
-from regilake.functions.parsing import decode_line
+from regilake.functions.parsing import decode_line, is_blank_line
 from regilake.sources.lake import Lake
 from regilake.sources.snapshots import write_months
 from regilake.sources.storage import fresh_folder
@@ -214,7 +214,7 @@ def bronze_file_control(company_lines: DataFrame, partner_lines: DataFrame) -> D
     def per_file(lines: DataFrame, width: int) -> DataFrame:
         text = F.decode("conteudo", "ISO-8859-1")
         line = decode_line("conteudo")
-        blank = line == ""
+        blank = is_blank_line("conteudo")
         fields = field_count(csv_fields(line))
         return (
             with_month(lines)
