@@ -1,6 +1,6 @@
 """Command line for the main jobs, for use with ``spark-submit``.
 
-    spark-submit --py-files regilake.zip -m regilake run-month --lake L --out O --month 2025-10
+    spark-submit --py-files regilake.zip regilake/__main__.py run-month --lake L --out O --month 2025-10
     python -m regilake backfill --lake L --gold O/gold
     python -m regilake profile --lake L --gold O/gold --month 2025-06
 """
