@@ -52,3 +52,10 @@ def is_target(
         & (_col(partner_count) > F.lit(min_partners)),
         F.lit(False),
     )
+
+
+def canonical_size_code(size_code: Column | str) -> Column:
+    """A size code with spaces removed and short codes left-padded with zeros
+    to two characters (``3`` and `` 03`` become ``03``; longer codes are kept)."""
+    squeezed = F.replace(_col(size_code), F.lit(" "), F.lit(""))
+    return F.when(F.length(squeezed) < 2, F.lpad(squeezed, 2, "0")).otherwise(squeezed)

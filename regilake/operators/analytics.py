@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regilake.functions.rules import is_foreign
+from regilake.functions.rules import (
+    MIN_TARGET_PARTNERS,
+    TARGET_SIZE_CODE,
+    canonical_size_code,
+    is_foreign,
+)
 from regilake.functions.text import normalize_text, normalize_value
 from regilake.operators.profile import partner_summary, profile_rows
 from regilake.operators.topk import top_k_per_group
@@ -140,6 +145,42 @@ def hot_key_profile(companies: DataFrame, partners: DataFrame, k: int = 3) -> Da
     )
 
 
+def target_rule_sensitivity(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """Company rows that are not targets only because their size code is a
+    non-canonical spelling of the target size (``3``, `` 03``): they have
+    more than one distinct partner and their cleaned code is ``03``."""
+    rows = profile_rows(companies, partners)
+    code = F.col("cod_porte")
+    return rows.where(
+        ~F.col("doc_alvo")
+        & (code != TARGET_SIZE_CODE)
+        & (canonical_size_code(code) == TARGET_SIZE_CODE)
+        & (F.col("qtde_socios") > MIN_TARGET_PARTNERS)
+    ).select("data_arquivo", "cnpj", "cod_porte", "qtde_socios")
+
+
+def partner_concentration(partners: DataFrame, tops: tuple[int, ...] = (1, 10, 100)) -> DataFrame:
+    """Per month: partner rows with a company key, and the rows and share
+    held by the companies with most partner rows (top 1, 10 and 100 by
+    default; ties broken by key)."""
+    keyed = partners.where(F.col("cnpj").isNotNull())
+    per_key = keyed.groupBy("data_arquivo", "cnpj").agg(F.count(F.lit(1)).alias("n"))
+    ranked = top_k_per_group(
+        per_key, ["data_arquivo"], [F.col("n").desc(), F.col("cnpj").asc()], max(tops)
+    )
+    top_rows = ranked.groupBy("data_arquivo").agg(
+        *[F.sum(F.when(F.col("rank") <= t, F.col("n")).otherwise(0)).alias(f"top{t}_rows") for t in tops]
+    )
+    totals = per_key.groupBy("data_arquivo").agg(F.sum("n").alias("partner_rows"))
+    joined = totals.join(top_rows, "data_arquivo")
+    return joined.select(
+        "data_arquivo",
+        "partner_rows",
+        *[F.col(f"top{t}_rows") for t in tops],
+        *[(F.col(f"top{t}_rows") / F.col("partner_rows")).alias(f"top{t}_share") for t in tops],
+    )
+
+
 def name_search(companies: DataFrame, term: str) -> DataFrame:
     """Company rows whose normalized legal name contains the normalized term."""
     needle = normalize_value(term) or ""
@@ -188,6 +229,14 @@ def hot_key_profile_job(spark: SparkSession, lake_root: str, k: int = 3) -> Data
     return hot_key_profile(*_both(spark, lake_root), k=k)
 
 
+def target_rule_sensitivity_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    return target_rule_sensitivity(*_both(spark, lake_root))
+
+
+def partner_concentration_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    return partner_concentration(Lake(spark, lake_root).partners())
+
+
 def name_search_job(spark: SparkSession, lake_root: str, term: str = "credito vale") -> DataFrame:
     return name_search(Lake(spark, lake_root).companies(), term)
 

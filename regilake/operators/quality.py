@@ -16,7 +16,12 @@ from regilake.functions.parsing import (
     is_plain_decimal,
     is_signed_integer,
 )
-from regilake.functions.rules import CANONICAL_SIZE_CODES, TARGET_SIZE_CODE, is_foreign
+from regilake.functions.rules import (
+    CANONICAL_SIZE_CODES,
+    TARGET_SIZE_CODE,
+    canonical_size_code,
+    is_foreign,
+)
 from regilake.schemas import COMPANIES, PARTNERS
 from regilake.sources.bronze import dataset_from_path, split_lines, with_month
 from regilake.functions.parsing import decode_line, is_blank_line
@@ -96,8 +101,7 @@ def dedup_companies(companies: DataFrame) -> DataFrame:
 def size_code_anomalies(companies: DataFrame) -> DataFrame:
     """Counts of size codes that are null or not one of the canonical codes."""
     code = F.col("cod_porte")
-    squeezed = F.replace(code, F.lit(" "), F.lit(""))
-    padded = F.when(F.length(squeezed) < 2, F.lpad(squeezed, 2, "0")).otherwise(squeezed)
+    padded = canonical_size_code(code)
     return (
         companies.where(code.isNull() | ~code.isin(*CANONICAL_SIZE_CODES))
         .groupBy("data_arquivo", "cod_porte")

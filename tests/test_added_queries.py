@@ -68,3 +68,45 @@ def test_ownership_depth_summary(spark, medium_dir):
     lake_rows = ownership_depth_summary_job(spark, medium_dir).collect()
     assert sum(r.companies for r in lake_rows) > 0
     assert Counter(r.depth for r in lake_rows).most_common(1)[0][1] == 1
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_target_rule_sensitivity(spark, which):
+    import brute
+    from regilake.operators.analytics import target_rule_sensitivity_job
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    comp = pq.read_table(os.path.join(root, "empresas.parquet")).to_pylist()
+    part = pq.read_table(os.path.join(root, "socios.parquet")).to_pylist()
+    want = Counter()
+    for c, (m, key, n, _, target) in zip(comp, brute.profile(comp, part)):
+        code = c["cod_porte"]
+        if code is None or target or code == "03" or n <= 1:
+            continue
+        squeezed = code.replace(" ", "")
+        if (squeezed.rjust(2, "0") if len(squeezed) < 2 else squeezed) == "03":
+            want[(m, key, code, n)] += 1
+    got = Counter(tuple(r) for r in target_rule_sensitivity_job(spark, root).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_partner_concentration(spark, which):
+    from regilake.operators.analytics import partner_concentration_job
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    per_month = defaultdict(Counter)
+    for r in pq.read_table(os.path.join(root, "socios.parquet")).to_pylist():
+        if r["cnpj"] is not None:
+            per_month[r["data_arquivo"]][r["cnpj"]] += 1
+    got = {r.data_arquivo: r for r in partner_concentration_job(spark, root).collect()}
+    assert got.keys() == per_month.keys()
+    for m, counts in per_month.items():
+        ordered = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        total = sum(counts.values())
+        r = got[m]
+        assert r.partner_rows == total
+        for t in (1, 10, 100):
+            top = sum(n for _, n in ordered[:t])
+            assert getattr(r, f"top{t}_rows") == top
+            assert getattr(r, f"top{t}_share") == pytest.approx(top / total)
