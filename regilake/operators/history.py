@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regilake.functions.rules import is_foreign
 from regilake.operators.profile import profile_rows
 from regilake.sources.lake import Lake, months_of
 from regilake.sources.storage import fresh_folder
@@ -117,6 +118,32 @@ def target_transitions(companies: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
+def foreign_partner_trend(partners: DataFrame) -> DataFrame:
+    """Months in which a company key gained its first foreign partner
+    (``gained``) or lost its last one (``lost``) compared with the month
+    before.  A key without partner rows in a month has no foreign partner."""
+    flagged = (
+        partners.where(F.col("cnpj").isNotNull())
+        .where(is_foreign("codigo_qualificacao_socio"))
+        .select("data_arquivo", "cnpj")
+        .distinct()
+    )
+    first, last = _month_span(partners)
+    cur = flagged.select("data_arquivo", "cnpj", F.lit(CUR).alias("tag"))
+    prev = flagged.select(F.add_months("data_arquivo", 1).alias("data_arquivo"), "cnpj",
+                          F.lit(PREV).alias("tag"))
+    masks = (
+        cur.unionByName(prev)
+        .where(_in_span("data_arquivo", first, last))
+        .groupBy("data_arquivo", "cnpj")
+        .agg(F.bit_or("tag").alias("mask"))
+    )
+    change = F.when(F.col("mask") == CUR, "gained").when(F.col("mask") == PREV, "lost")
+    return masks.select("data_arquivo", "cnpj", change.alias("change")).where(
+        F.col("change").isNotNull()
+    )
+
+
 def size_transitions(companies: DataFrame) -> DataFrame:
     """Moves between size codes of keys with exactly one code in a month and
     in the month before (null counts as a code)."""
@@ -344,6 +371,10 @@ def partner_tenure_job(spark: SparkSession, lake_root: str) -> DataFrame:
     return partner_tenure(Lake(spark, lake_root).partners())
 
 
+def foreign_partner_trend_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    return foreign_partner_trend(Lake(spark, lake_root).partners())
+
+
 def company_changes_job(spark: SparkSession, lake_root: str) -> DataFrame:
     return company_changes(Lake(spark, lake_root).companies())
 

@@ -110,3 +110,70 @@ def test_partner_concentration(spark, which):
             top = sum(n for _, n in ordered[:t])
             assert getattr(r, f"top{t}_rows") == top
             assert getattr(r, f"top{t}_share") == pytest.approx(top / total)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_foreign_partner_trend(spark, which):
+    import brute
+    from regilake.operators.history import foreign_partner_trend_job
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    part = pq.read_table(os.path.join(root, "socios.parquet")).to_pylist()
+    months = {r["data_arquivo"] for r in part}
+    flagged = {(r["data_arquivo"], r["cnpj"]) for r in part
+               if r["cnpj"] is not None and brute.is_foreign(r["codigo_qualificacao_socio"])}
+    want = set()
+    for m in months:
+        if m == min(months):
+            continue
+        p = _prev_month(m)
+        keys = {k for mm, k in flagged if mm in (m, p)}
+        for k in keys:
+            now, before = (m, k) in flagged, (p, k) in flagged
+            if now and not before:
+                want.add((m, k, "gained"))
+            elif before and not now:
+                want.add((m, k, "lost"))
+    got = {tuple(r) for r in foreign_partner_trend_job(spark, root).collect()}
+    assert got == want
+
+
+def test_group_profile(spark, medium_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    import brute
+    from regilake.operators.ownership import _links_of_month, group_profile_job
+    from test_graph_and_approx import brute_components
+
+    month = dt.date(2025, 6, 1)
+    comp = [r for r in pq.read_table(os.path.join(medium_dir, "empresas.parquet")).to_pylist()
+            if r["data_arquivo"] == month]
+    part = [r for r in pq.read_table(os.path.join(medium_dir, "socios.parquet")).to_pylist()
+            if r["data_arquivo"] == month]
+    edges = [(r.owner_cnpj, r.owned_cnpj) for r in _links_of_month(spark, medium_dir).collect()]
+    comps = brute_components(edges)
+    prof = defaultdict(lambda: [False, False, None, False])
+    for c, (_, key, _, foreign, target) in zip(comp, brute.profile(comp, part)):
+        if key is None:
+            continue
+        e = prof[key]
+        e[0] |= target
+        e[1] |= foreign
+        e[3] = True
+        if c["capital_social"] is not None:
+            cents = Decimal(repr(float(c["capital_social"]))).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            e[2] = cents if e[2] is None else e[2] + cents
+    want = defaultdict(lambda: [0, 0, 0, 0, None])
+    for node, (gid, _) in comps.items():
+        w = want[gid]
+        w[0] += 1
+        if node in prof:
+            t, f, cap, reg = prof[node]
+            w[1] += reg
+            w[2] += t
+            w[3] += f
+            if cap is not None:
+                w[4] = cap if w[4] is None else w[4] + cap
+    got = {r.group_id: [r.members, r.registered_members, r.target_members, r.foreign_members, r.capital_sum]
+           for r in group_profile_job(spark, medium_dir).collect()}
+    assert got == {k: v for k, v in want.items()}
