@@ -36,3 +36,26 @@ def test_top_k_limits_groups_before_the_shuffle(spark, medium_dir):
     lake = Lake(spark, medium_dir)
     text = plan_text(top_companies_by_partners(lake.companies(), lake.partners()))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_silver_typing_stays_in_the_jvm(spark, medium_dir):
+    from regilake.schemas import COMPANIES, PARTNERS
+    from regilake.sources.bronze import typed_records
+
+    lake = Lake(spark, medium_dir)
+    for spec in (COMPANIES, PARTNERS):
+        text = plan_text(typed_records(lake.bronze(spec), spec))
+        assert "Python" not in text and "Exchange" not in text
+
+
+def test_one_month_read_prunes_partitions(spark, medium_dir, workdir):
+    import os
+
+    from regilake.sources.snapshots import read_month, write_months
+
+    root = os.path.join(workdir, "silver")
+    write_months(Lake(spark, medium_dir).companies(), root)
+    df = read_month(spark, root, "2025-03-01")
+    text = plan_text(df)
+    assert "PartitionFilters: [isnotnull(data_arquivo" in text and "2025-03-01" in text
+    assert df.count() == df.where("data_arquivo = date'2025-03-01'").count() > 0
