@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from regilake.operators.profile import multi_month_profile
-from regilake.schemas import COMPANIES, PARTNERS
+from regilake.schemas import COMPANIES, PARTNERS, DatasetSpec
 from regilake.sources.archives import archive_index, unpack_lines
 from regilake.sources.bronze import typed_records
 from regilake.sources.snapshots import read_snapshots, write_months
@@ -94,21 +94,22 @@ def start_archive_ingest(
     return writer.start(bronze_root)
 
 
-def start_companies_to_silver(
+def start_lines_to_silver(
     spark: SparkSession,
+    spec: DatasetSpec,
     lines_dir: str,
     silver_root: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 16,
 ) -> StreamingQuery:
-    """Type arriving company line files (``arquivo, linha, conteudo``) into silver."""
+    """Type arriving line files (``arquivo, linha, conteudo``) of ``spec`` into silver."""
     lines = (
         spark.readStream.schema(BRONZE_FILE_LINES)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(lines_dir)
     )
-    records = typed_records(lines, COMPANIES)
+    records = typed_records(lines, spec)
     writer = (
         records.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -119,6 +120,18 @@ def start_companies_to_silver(
     return writer.start(silver_root)
 
 
+def start_companies_to_silver(spark: SparkSession, lines_dir: str, silver_root: str,
+                              checkpoint: str, **kw) -> StreamingQuery:
+    """Type arriving company line files into silver company snapshots."""
+    return start_lines_to_silver(spark, COMPANIES, lines_dir, silver_root, checkpoint, **kw)
+
+
+def start_partners_to_silver(spark: SparkSession, lines_dir: str, silver_root: str,
+                             checkpoint: str, **kw) -> StreamingQuery:
+    """Type arriving partner line files into silver partner snapshots."""
+    return start_lines_to_silver(spark, PARTNERS, lines_dir, silver_root, checkpoint, **kw)
+
+
 class MonthProfilePublisher:
     """``foreachBatch`` handler that keeps gold in step with landed archives."""
 

@@ -73,3 +73,19 @@ def test_month_profiles_wait_for_both_datasets(spark, workdir):
     start_month_profiles(spark, f"{landing}/*/*.zip", out, ckpt).awaitTermination()
     got = sorted(tuple(r)[1:] for r in read_month_profiles(spark, out).collect())
     assert got == [("00000001", 3, True, True), ("00000002", 0, False, False)]
+
+
+def test_partner_lines_stream_to_silver(spark, workdir):
+    from regilake.streaming.jobs import start_partners_to_silver
+
+    staged, silver, ckpt = (os.path.join(workdir, d) for d in ("lines", "silver", "ckpt"))
+    rows = [("cnpjs/socios/2025-01-01/socios1.csv", i + 1, line)
+            for i, line in enumerate(PARTNERS.split(b"\n")[:-1] + [b"", b"\r"])]
+    df = spark.createDataFrame(rows, "arquivo string, linha bigint, conteudo binary")
+    df.write.mode("append").parquet(staged)
+    start_partners_to_silver(spark, staged, silver, ckpt).awaitTermination()
+    df.write.mode("append").parquet(staged)
+    start_partners_to_silver(spark, staged, silver, ckpt).awaitTermination()
+    got = sorted(tuple(r)[:5] for r in read_snapshots(spark, silver).collect())
+    assert got == sorted([("00000001", 2, "ANA", "***000001**", "23"),
+                          ("00000001", 2, "RUI", "***000002**", "49")] * 2)
