@@ -268,18 +268,40 @@ def _record_published(spark: SparkSession, gold_root: str, months: list) -> None
 def _silver_for(spark: SparkSession, sources: MonthSources, spec: DatasetSpec, months: list,
                 staging_root: str) -> DataFrame:
     """Records of ``months`` read from silver: given silver months as they
-    are, other months typed once from bronze or archives into
-    ``staging_root`` (replacing only those months)."""
-    given = [m for m in months if m in set(sources.layers[spec.name]["silver"])]
-    derived = [m for m in months if m not in set(given)]
+    are, other months typed once into ``staging_root`` (replacing only those
+    months).
+
+    Archive months are first landed as bronze lines under the staging root,
+    so that typing and writing read the landed files in parallel even when
+    one archive holds most of a month (an archive is unpacked by one task).
+    """
+    layers = sources.layers[spec.name]
+    given = [m for m in months if m in set(layers["silver"])]
+    from_bronze = [m for m in months if m in set(layers["bronze"])]
+    from_archives = [m for m in months if m in set(layers["archive"])]
     cols = list(spec.fields) + ["data_arquivo"]
     out = sources.lake.silver(spec).select(*cols).where(F.col("data_arquivo").isin(given))
-    if derived:
-        target = f"{staging_root}/{spec.name}"
-        write_months(sources.records(spec, derived), target)
-        staged = read_snapshots(spark, target).select(*cols).where(F.col("data_arquivo").isin(derived))
-        out = out.unionByName(staged)
-    return out
+    if not (from_bronze or from_archives):
+        return out
+    parts = []
+    if from_bronze:
+        parts.append(sources.records(spec, from_bronze))
+    if from_archives:
+        bronze_root = f"{staging_root}/bronze"
+        selected = select_archives(sources.lake.archives(), datasets=[spec.name],
+                                   months=from_archives, with_content=True)
+        write_months(unpack_lines(selected), bronze_root, partition=("dataset", "data_arquivo"))
+        landed = read_snapshots(spark, bronze_root).where(
+            (F.col("dataset") == spec.name) & F.col("data_arquivo").isin(from_archives)
+        )
+        parts.append(typed_records(landed, spec).select(*cols))
+    derived = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    target = f"{staging_root}/{spec.name}"
+    write_months(derived, target)
+    staged = read_snapshots(spark, target).select(*cols).where(
+        F.col("data_arquivo").isin(from_bronze + from_archives)
+    )
+    return out.unionByName(staged)
 
 
 def backfill(
