@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from regilake.operators.profile import multi_month_profile
 from regilake.schemas import COMPANIES, PARTNERS, DatasetSpec
+from regilake.sources.archive_files import unpack_archive_files
 from regilake.sources.archives import archive_index, unpack_lines
 from regilake.sources.bronze import typed_records
 from regilake.sources.snapshots import read_snapshots, write_months
@@ -81,9 +82,19 @@ def start_archive_ingest(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 16,
+    read_by_path: bool = False,
 ) -> StreamingQuery:
-    """Unpack arriving archives into bronze lines under dataset and month."""
-    lines = unpack_lines(_selected(archive_stream(spark, landing_glob, max_files_per_trigger)))
+    """Unpack arriving archives into bronze lines under dataset and month.
+
+    With ``read_by_path`` the stream carries only the archive paths and the
+    members are unpacked by separate tasks that open the files themselves
+    (``sources.archive_files``), for archives too large to load as one row.
+    """
+    arrivals = archive_stream(spark, landing_glob, max_files_per_trigger)
+    if read_by_path:
+        lines = unpack_archive_files(arrivals.select("path"))
+    else:
+        lines = unpack_lines(_selected(arrivals))
     writer = (
         lines.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

@@ -89,3 +89,17 @@ def test_partner_lines_stream_to_silver(spark, workdir):
     got = sorted(tuple(r)[:5] for r in read_snapshots(spark, silver).collect())
     assert got == sorted([("00000001", 2, "ANA", "***000001**", "23"),
                           ("00000001", 2, "RUI", "***000002**", "49")] * 2)
+
+
+def test_ingest_by_path_equals_ingest_by_bytes(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    land(landing, "2025-01/Empresas1.zip", zip_bytes("EMP.CSV", COMPANIES), 1_700_000_000)
+    land(landing, "2025-01/Socios1.zip", zip_bytes("SOC.CSV", PARTNERS), 1_700_000_100)
+    results = []
+    for by_path in (False, True):
+        out = os.path.join(workdir, f"bronze-{by_path}")
+        start_archive_ingest(spark, f"{landing}/*/*.zip", out, os.path.join(workdir, f"ckpt-{by_path}"),
+                             read_by_path=by_path).awaitTermination()
+        results.append(Counter(tuple(r) for r in read_snapshots(spark, out).select(
+            "dataset", "data_arquivo", "page", "member", "linha", "conteudo").collect()))
+    assert results[0] == results[1] and sum(results[0].values()) == 4
