@@ -3,6 +3,7 @@
     spark-submit --py-files regilake.zip regilake/__main__.py run-month --lake L --out O --month 2025-10
     python -m regilake backfill --lake L --gold O/gold
     python -m regilake profile --lake L --gold O/gold --month 2025-06
+    python -m regilake ingest-files --landing 'L/landing/*/*.zip' --bronze O/bronze
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ def main(argv=None) -> None:
     b.add_argument("--months-per-job", type=int, default=6)
     b.add_argument("--table", default=GOLD_TABLE)
 
+    f = sub.add_parser("ingest-files", help="unpack archive files into bronze lines, one task per member")
+    f.add_argument("--landing", required=True, help="glob of the archive files, e.g. ROOT/*/*.zip")
+    f.add_argument("--bronze", required=True, help="bronze root (partitioned by dataset and month)")
+
     g = sub.add_parser("profile", help="publish one silver month's gold profile")
     g.add_argument("--lake", required=True)
     g.add_argument("--gold", required=True)
@@ -43,6 +48,14 @@ def main(argv=None) -> None:
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"regilake-{args.command}").getOrCreate()
+    if args.command == "ingest-files":
+        from regilake.sources.archive_files import archive_file_listing, unpack_archive_files
+        from regilake.sources.snapshots import write_months
+
+        lines = unpack_archive_files(archive_file_listing(spark, args.landing))
+        write_months(lines, args.bronze, partition=("dataset", "data_arquivo"))
+        print(json.dumps({"bronze": args.bronze}))
+        return
     lake = Lake(spark, args.lake)
     if args.command == "run-month":
         rows = run_month(spark, lake.archives(), args.out, args.month, table=args.table)

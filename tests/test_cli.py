@@ -18,3 +18,16 @@ def test_profile_and_backfill_commands(spark, small_dir, workdir, capsys):
           "--end", "2025-08-01"])
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert len(report["computed"]) == 8 and report["skipped"] == {}
+
+
+def test_ingest_files_command(spark, workdir, capsys):
+    from test_archives import make_zip
+
+    landing = os.path.join(workdir, "landing", "2025-01")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "Socios1.zip"), "wb") as fh:
+        fh.write(make_zip({"S.CSV": b"l1\nl2\n"}))
+    bronze = os.path.join(workdir, "bronze")
+    main(["ingest-files", "--landing", os.path.join(workdir, "landing", "*", "*.zip"), "--bronze", bronze])
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["bronze"] == bronze
+    assert os.path.isdir(os.path.join(bronze, "dataset=socios", "data_arquivo=2025-01-01"))
