@@ -321,3 +321,23 @@ SELECT t.data_arquivo, t.cnpj, partner_rows, qtde_socios, flag_socio_estrangeiro
        CAST(coalesce(c.n, 0) AS BIGINT) AS company_rows
 FROM t LEFT JOIN c USING (data_arquivo, cnpj) WHERE r <= 3
 """
+
+TARGET_RULE_SENSITIVITY_SQL = _PROFILE + """
+SELECT data_arquivo, cnpj, cod_porte, qtde_socios FROM p
+WHERE NOT doc_alvo AND cod_porte <> '03' AND qtde_socios > 1
+  AND (CASE WHEN length(replace(cod_porte, ' ', '')) < 2 THEN lpad(replace(cod_porte, ' ', ''), 2, '0')
+            ELSE replace(cod_porte, ' ', '') END) = '03'
+"""
+
+PARTNER_CONCENTRATION_SQL = """
+WITH k AS (SELECT data_arquivo, cnpj, count(*) AS n FROM socios WHERE cnpj IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY data_arquivo ORDER BY n DESC, cnpj) AS rank FROM k)
+SELECT data_arquivo, CAST(sum(n) AS BIGINT) AS partner_rows,
+       CAST(sum(CASE WHEN rank <= 1 THEN n ELSE 0 END) AS BIGINT) AS top1_rows,
+       CAST(sum(CASE WHEN rank <= 10 THEN n ELSE 0 END) AS BIGINT) AS top10_rows,
+       CAST(sum(CASE WHEN rank <= 100 THEN n ELSE 0 END) AS BIGINT) AS top100_rows,
+       sum(CASE WHEN rank <= 1 THEN n ELSE 0 END) / sum(n) AS top1_share,
+       sum(CASE WHEN rank <= 10 THEN n ELSE 0 END) / sum(n) AS top10_share,
+       sum(CASE WHEN rank <= 100 THEN n ELSE 0 END) / sum(n) AS top100_share
+FROM r GROUP BY data_arquivo
+"""

@@ -541,6 +541,42 @@ SELECT cnpj, min(data_arquivo) AS first_month, max(data_arquivo) AS last_month,
 FROM empresas WHERE cnpj IS NOT NULL GROUP BY cnpj
 """
 
+CAPITAL_CHANGES_SQL = """
+WITH k AS (SELECT data_arquivo, cnpj, max(capital_social) AS capital FROM empresas WHERE cnpj IS NOT NULL
+           GROUP BY ALL HAVING count(DISTINCT capital_social) = 1 AND count(capital_social) = count(*))
+SELECT c.data_arquivo, c.cnpj, p.capital AS prev_capital, c.capital,
+       CASE WHEN p.capital <> 0 THEN CAST(c.capital AS DOUBLE) / p.capital END AS ratio
+FROM k c JOIN k p ON p.cnpj = c.cnpj AND p.data_arquivo = CAST(c.data_arquivo - INTERVAL 1 MONTH AS DATE)
+WHERE c.capital <> p.capital
+"""
+
+FOREIGN_PARTNER_TREND_SQL = """
+WITH f AS (SELECT DISTINCT data_arquivo, cnpj FROM socios
+           WHERE cnpj IS NOT NULL AND regexp_full_match(trim(codigo_qualificacao_socio), '\\+?0*23')),
+b AS (SELECT min(data_arquivo) AS lo, max(data_arquivo) AS hi FROM socios)
+SELECT data_arquivo, cnpj, 'gained' AS change FROM f
+WHERE data_arquivo > (SELECT lo FROM b) AND NOT EXISTS (
+  SELECT 1 FROM f q WHERE q.cnpj = f.cnpj AND q.data_arquivo = CAST(f.data_arquivo - INTERVAL 1 MONTH AS DATE))
+UNION ALL
+SELECT CAST(data_arquivo + INTERVAL 1 MONTH AS DATE), cnpj, 'lost' FROM f
+WHERE data_arquivo < (SELECT hi FROM b) AND NOT EXISTS (
+  SELECT 1 FROM f q WHERE q.cnpj = f.cnpj AND q.data_arquivo = CAST(f.data_arquivo + INTERVAL 1 MONTH AS DATE))
+"""
+
+PARTNER_TENURE_SQL = """
+WITH d AS (SELECT DISTINCT data_arquivo, cnpj, documento_socio FROM socios
+           WHERE cnpj IS NOT NULL AND documento_socio IS NOT NULL),
+i AS (SELECT *, (year(data_arquivo) * 12 + month(data_arquivo))
+        - row_number() OVER (PARTITION BY cnpj, documento_socio ORDER BY data_arquivo) AS island FROM d),
+t AS (SELECT *, row_number() OVER (PARTITION BY cnpj, documento_socio, island ORDER BY data_arquivo) AS tenure
+      FROM i)
+SELECT data_arquivo, cnpj, CAST(count(*) AS BIGINT) AS partners,
+       CAST(count_if(tenure = 1 AND data_arquivo > (SELECT min(data_arquivo) FROM socios)) AS BIGINT)
+         AS new_partners,
+       CAST(max(tenure) AS INTEGER) AS max_tenure, avg(tenure) AS avg_tenure
+FROM t GROUP BY data_arquivo, cnpj
+"""
+
 SQL_CASES = {
     "company_changes": (company_changes_job, COMPANY_CHANGES_SQL),
     "partner_churn": (partner_churn_job, PARTNER_CHURN_SQL),
@@ -551,4 +587,7 @@ SQL_CASES = {
     "company_history_scd": (company_history_scd_job, COMPANY_HISTORY_SCD_SQL),
     "current_register": (current_register_job, CURRENT_REGISTER_SQL),
     "company_lifespans": (company_lifespans_job, COMPANY_LIFESPANS_SQL),
+    "capital_changes": (capital_changes_job, CAPITAL_CHANGES_SQL),
+    "foreign_partner_trend": (foreign_partner_trend_job, FOREIGN_PARTNER_TREND_SQL),
+    "partner_tenure": (partner_tenure_job, PARTNER_TENURE_SQL),
 }

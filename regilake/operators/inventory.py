@@ -84,3 +84,39 @@ def lake_months_job(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def month_completeness_job(spark: SparkSession, lake_root: str) -> DataFrame:
     return month_completeness(lake_months(Lake(spark, lake_root)))
+
+
+# ------------------------------------- equivalent SQL, used by the tests
+
+_LAYER_ROWS = """
+WITH r AS (
+  SELECT 'silver' AS layer, 'empresas' AS dataset, data_arquivo FROM empresas
+  UNION ALL SELECT 'silver', 'socios', data_arquivo FROM socios
+  UNION ALL SELECT 'bronze', 'empresas',
+    CAST(regexp_extract(arquivo, '([0-9]{4}-[0-9]{2})-[0-9]{2}/[^/]*$', 1) || '-01' AS DATE)
+    FROM empresas_bronze WHERE octet_length(conteudo) > 0 AND conteudo <> '\\x0D'::BLOB
+  UNION ALL SELECT 'bronze', 'socios',
+    CAST(regexp_extract(arquivo, '([0-9]{4}-[0-9]{2})-[0-9]{2}/[^/]*$', 1) || '-01' AS DATE)
+    FROM socios_bronze WHERE octet_length(conteudo) > 0 AND conteudo <> '\\x0D'::BLOB
+  UNION ALL SELECT 'archive',
+    CASE regexp_extract(path, '(?:^|/)([A-Za-z]+)[0-9]+\\.zip$', 1)
+      WHEN 'Empresas' THEN 'empresas' WHEN 'Socios' THEN 'socios' END,
+    CAST(regexp_extract(path, '(?:^|/)([0-9]{4}-[0-9]{2})/[^/]*$', 1) || '-01' AS DATE)
+    FROM arquivos_zip WHERE regexp_matches(path, '(?:^|/)[0-9]{4}-[0-9]{2}/(Empresas|Socios)[0-9]+\\.zip$'))
+"""
+
+LAKE_MONTHS_SQL = _LAYER_ROWS + """
+SELECT layer, dataset, data_arquivo, strftime(data_arquivo, '%Y-%m') AS month,
+       CAST(count(*) AS BIGINT) AS units
+FROM r WHERE data_arquivo IS NOT NULL AND dataset IS NOT NULL GROUP BY ALL
+"""
+
+MONTH_COMPLETENESS_SQL = _LAYER_ROWS + """,
+f AS (SELECT data_arquivo, bool_or(dataset = 'empresas') AS c, bool_or(dataset = 'socios') AS p
+      FROM r WHERE data_arquivo IS NOT NULL AND dataset IS NOT NULL GROUP BY ALL),
+m AS (SELECT CAST(unnest(generate_series(min(data_arquivo), max(data_arquivo), INTERVAL 1 MONTH)) AS DATE)
+        AS data_arquivo FROM f)
+SELECT m.data_arquivo, coalesce(f.c, false) AS has_companies, coalesce(f.p, false) AS has_partners,
+       coalesce(f.c, false) AND coalesce(f.p, false) AS complete
+FROM m LEFT JOIN f USING (data_arquivo)
+"""

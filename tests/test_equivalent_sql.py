@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows
-from regilake.operators import analytics, history, quality
+from regilake.operators import analytics, history, inventory, quality
 from regilake.operators import profile
 
 CASES = {
@@ -39,6 +39,10 @@ CASES = {
     "shared_documents": (analytics.shared_documents_job, analytics.SHARED_DOCUMENTS_SQL),
     "partner_role_summary": (analytics.partner_role_summary_job, analytics.PARTNER_ROLE_SUMMARY_SQL),
     "hot_key_profile": (analytics.hot_key_profile_job, analytics.HOT_KEY_PROFILE_SQL),
+    "target_rule_sensitivity": (analytics.target_rule_sensitivity_job, analytics.TARGET_RULE_SENSITIVITY_SQL),
+    "partner_concentration": (analytics.partner_concentration_job, analytics.PARTNER_CONCENTRATION_SQL),
+    "lake_months": (inventory.lake_months_job, inventory.LAKE_MONTHS_SQL),
+    "month_completeness": (inventory.month_completeness_job, inventory.MONTH_COMPLETENESS_SQL),
 }
 CASES.update(history.SQL_CASES)
 
