@@ -138,3 +138,18 @@ def test_unquoted_fields_and_backslash(spark):
     rows = sorted(tuple(r)[:6] for r in df.collect())
     assert rows[0] == ("00000010", "NOME SEM ASPAS", 2062, 49, 10.5, "03")
     assert rows[1][:3] == ("00000011", "A\\", None)
+
+
+def test_multi_month_profile_rejects_a_month_without_partners(spark):
+    from regilake.operators.profile import MissingPartnersError, multi_month_profile
+
+    companies = spark.createDataFrame(
+        [("00000001", "03", dt.date(2025, 1, 1)), ("00000001", "03", dt.date(2025, 2, 1))],
+        "cnpj string, cod_porte string, data_arquivo date")
+    partners = spark.createDataFrame(
+        [("00000001", "***000001**", "49", dt.date(2025, 1, 1))],
+        "cnpj string, documento_socio string, codigo_qualificacao_socio string, data_arquivo date")
+    with pytest.raises(MissingPartnersError, match="2025-02-01"):
+        multi_month_profile(companies, partners)
+    rows = multi_month_profile(companies, partners, check=False).collect()
+    assert sorted((r.data_arquivo.month, r.qtde_socios) for r in rows) == [(1, 1), (2, 0)]
