@@ -44,16 +44,18 @@ def text_schema(spec: DatasetSpec) -> T.StructType:
 
 def read_register_text_fields(spark: SparkSession, path: str, spec: DatasetSpec,
                               encoding: str = "ISO-8859-1", keep_empty: bool = False,
-                              multi_line: bool = False) -> DataFrame:
+                              multi_line: bool = False, escape: str = '"') -> DataFrame:
     """Every field as text; with ``keep_empty`` a quoted empty field is the
     empty string rather than null.  ``multi_line`` lets a quoted value span
-    line breaks (each file is then read by one task)."""
+    line breaks (each file is then read by one task).  ``escape`` is the
+    character that escapes a quote inside quotes: the default doubles quotes
+    and keeps backslashes ordinary; ``"\\"`` reads backslash-escaped files."""
     reader = (
         spark.read.schema(text_schema(spec))
         .option("header", False)
         .option("sep", ";")
         .option("quote", '"')
-        .option("escape", '"')
+        .option("escape", escape)
         .option("encoding", encoding)
         .option("mode", "PERMISSIVE")
         .option("multiLine", multi_line)
@@ -64,14 +66,14 @@ def read_register_text_fields(spark: SparkSession, path: str, spec: DatasetSpec,
 
 
 def read_register_csv(spark: SparkSession, path: str, spec: DatasetSpec,
-                      encoding: str = "ISO-8859-1") -> DataFrame:
+                      encoding: str = "ISO-8859-1", escape: str = '"') -> DataFrame:
     """Typed records of headerless ``;`` CSV files of dataset ``spec``.
 
     ``data_arquivo`` is taken from a ``data_arquivo=`` folder when the files
     are partitioned that way, otherwise from a ``{yyyy-MM[-dd]}`` folder in
     the file path.
     """
-    raw = read_register_text_fields(spark, path, spec, encoding)
+    raw = read_register_text_fields(spark, path, spec, encoding, escape=escape)
     cols = []
     for name in spec.fields:
         c = F.col(name)

@@ -39,3 +39,14 @@ def test_latin1_bytes_survive_text_landing(spark, workdir):
     assert "ALFA AÇÃO LTDA".encode("latin-1") in data
     got = read_register_csv(spark, os.path.join(root, "dataset=empresas"), COMPANIES)
     assert {r.razao_social for r in got.collect()} >= {"ALFA AÇÃO LTDA", 'GAMA "G" SA', "DELTA\\"}
+
+
+def test_backslash_escaped_files_with_an_escape_argument(spark, workdir):
+    folder = os.path.join(workdir, "csv", "2025-01-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "empresas1.csv"), "wb") as fh:
+        fh.write('"00000001";"A \\"B\\" C";"2062";"49";"1,00";"03"\n'.encode("latin-1"))
+    default = read_register_csv(spark, os.path.join(workdir, "csv", "*"), COMPANIES).first()
+    escaped = read_register_csv(spark, os.path.join(workdir, "csv", "*"), COMPANIES, escape="\\").first()
+    assert escaped.razao_social == 'A "B" C' and escaped.cod_porte == "03"
+    assert default.razao_social != 'A "B" C'

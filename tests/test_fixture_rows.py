@@ -153,3 +153,15 @@ def test_multi_month_profile_rejects_a_month_without_partners(spark):
         multi_month_profile(companies, partners)
     rows = multi_month_profile(companies, partners, check=False).collect()
     assert sorted((r.data_arquivo.month, r.qtde_socios) for r in rows) == [(1, 1), (2, 0)]
+
+
+def test_foreign_code_rule(spark):
+    from regilake.functions.rules import is_foreign
+
+    codes = ["23", "023", "+23", "+0023", " 23", "23 ", "23.0", "23.9", "-23", "2x", "22", "", None,
+             "\t23", "0000000000000000000000023"]
+    df = spark.createDataFrame([(c,) for c in codes], "code string")
+    got = {r.code: r.f for r in df.select("code", is_foreign("code").alias("f")).collect()}
+    assert {c for c, f in got.items() if f} == {"23", "023", "+23", "+0023", " 23", "23 ",
+                                               "0000000000000000000000023"}
+    assert all(f is not None for f in got.values())
