@@ -81,16 +81,24 @@ def select_archives(
     error; a month without archives simply gives no rows.
     """
     names = [dataset(d).name for d in datasets]
-    df = archive_index(archives).where(F.col("dataset").isin(names))
-    df = df.where(F.col("data_arquivo").isNotNull() & F.col("page").isNotNull())
-    if months is not None:
-        df = df.where(F.col("data_arquivo").isin([F.lit(str(m)).cast("date") for m in months]))
-    if pages is not None:
-        df = df.where(F.col("page").isin(list(pages)))
+
+    def chosen(frame: DataFrame) -> DataFrame:
+        df = archive_index(frame).where(F.col("dataset").isin(names))
+        df = df.where(F.col("data_arquivo").isNotNull() & F.col("page").isNotNull())
+        if months is not None:
+            df = df.where(F.col("data_arquivo").isin([F.lit(str(m)).cast("date") for m in months]))
+        if pages is not None:
+            df = df.where(F.col("page").isin(list(pages)))
+        return df
+
     cols = ["path", "dataset", "data_arquivo", "page", "length", "modification_time"]
-    if with_content:
-        cols.append("content")
-    return df.select(*cols)
+    if not with_content:
+        return chosen(archives).select(*cols)
+    # The path rules cannot be pushed into a scan, so the chosen paths are
+    # found from the path column alone (one entry per archive) and the bytes
+    # are read through an IN filter that the scan can use to skip row groups.
+    paths = [r.path for r in chosen(archives.select("path")).select("path").collect()]
+    return chosen(archives.where(F.col("path").isin(paths))).select(*cols, "content")
 
 
 def _open(path: str, content: bytes) -> zipfile.ZipFile:
