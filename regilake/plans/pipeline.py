@@ -7,6 +7,8 @@ Output layout under a lake output root::
     silver/{d}/data_arquivo={m}/           typed snapshots
     gold/data_arquivo={m}/                 published profile
     gold/_published/                       months completely published
+    gold/_silver/                          backfill staging: bronze and typed
+                                           records of months not yet silver
     results/                               previews and exports
 
 Every write replaces only its own months.  Month lists are the only values
@@ -36,6 +38,7 @@ from regilake.sources.snapshots import (
     write_month,
     write_months,
 )
+from regilake.sources.storage import fresh_folder
 
 log = logging.getLogger("regilake.pipeline")
 
@@ -374,8 +377,6 @@ def backfill(
 
 
 def _fresh(spark: SparkSession, name: str) -> str:
-    from regilake.sources.storage import fresh_folder
-
     return fresh_folder(spark, name)
 
 
