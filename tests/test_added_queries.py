@@ -177,3 +177,50 @@ def test_group_profile(spark, medium_dir):
     got = {r.group_id: [r.members, r.registered_members, r.target_members, r.foreign_members, r.capital_sum]
            for r in group_profile_job(spark, medium_dir).collect()}
     assert got == {k: v for k, v in want.items()}
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_group_changes(spark, which):
+    from regilake.operators.ownership import (
+        corporate_partner_links,
+        group_changes,
+        ownership_groups_by_month,
+    )
+    from regilake.sources.lake import Lake
+    from test_graph_and_approx import brute_components
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    lake = Lake(spark, root)
+    links = corporate_partner_links(lake.companies(), lake.partners())
+    edges = defaultdict(list)
+    for r in links.collect():
+        edges[r.data_arquivo].append((r.owner_cnpj, r.owned_cnpj))
+    comps = {m: brute_components(e) for m, e in edges.items()}
+    by_month = ownership_groups_by_month(links)
+    got_groups = {(r.data_arquivo, r.cnpj): (r.group_id, r.group_size) for r in by_month.collect()}
+    assert got_groups == {(m, n): v for m, c in comps.items() for n, v in c.items()}
+    months = sorted(comps)
+    want = set()
+    for m in months[1:]:
+        p = _prev_month(m)
+        cur, prev = comps[m], comps.get(p, {})
+        links_cp = defaultdict(set)
+        links_pc = defaultdict(set)
+        for node, (g, _) in cur.items():
+            if node in prev:
+                links_cp[g].add(prev[node][0])
+                links_pc[prev[node][0]].add(g)
+        sizes_c = {g: s for g, s in cur.values()}
+        sizes_p = {g: s for g, s in prev.values()}
+        for g, s in sizes_c.items():
+            if g not in links_cp:
+                want.add((m, g, "appeared", s, 0))
+            elif len(links_cp[g]) >= 2:
+                want.add((m, g, "merged", s, len(links_cp[g])))
+        for g, s in sizes_p.items():
+            if g not in links_pc:
+                want.add((m, g, "vanished", s, 0))
+            elif len(links_pc[g]) >= 2:
+                want.add((m, g, "split", s, len(links_pc[g])))
+    got = {tuple(r) for r in group_changes(by_month).collect()}
+    assert got == want
