@@ -224,3 +224,37 @@ def test_group_changes(spark, which):
                 want.add((m, g, "split", s, len(links_pc[g])))
     got = {tuple(r) for r in group_changes(by_month).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_owner_changes(spark, which):
+    from regilake.operators.ownership import corporate_partner_links, owner_changes, ultimate_owners_by_month
+    from regilake.sources.lake import Lake
+    from test_graph_and_approx import brute_owners
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    lake = Lake(spark, root)
+    links = corporate_partner_links(lake.companies(), lake.partners())
+    edges = defaultdict(list)
+    for r in links.collect():
+        edges[r.data_arquivo].append((r.owner_cnpj, r.owned_cnpj))
+    owners = {m: brute_owners(e) for m, e in edges.items()}
+    by_month = ultimate_owners_by_month(links)
+    got_owners = Counter((r.data_arquivo,) + tuple(r)[1:] for r in by_month.collect())
+    assert got_owners == Counter((m,) + k for m, c in owners.items() for k in c.elements())
+    sets = {m: defaultdict(set) for m in owners}
+    for m, c in owners.items():
+        for node, top, _ in c:
+            if top is not None:
+                sets[m][node].add(top)
+    months = sorted(owners)
+    want = set()
+    for m in months[1:]:
+        p = sets.get(_prev_month(m), {})
+        for key in set(sets[m]) | set(p):
+            gained = len(sets[m].get(key, set()) - p.get(key, set()))
+            lost = len(p.get(key, set()) - sets[m].get(key, set()))
+            if gained or lost:
+                want.add((m, key, gained, lost))
+    got = {tuple(r) for r in owner_changes(by_month).collect()}
+    assert got == want
