@@ -150,3 +150,16 @@ def test_capital_quantiles_rank_error(spark, medium_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == pytest.approx(v, rel=1e-6)]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_graph_operators_on_no_links(spark):
+    from regilake.operators.ownership import group_changes, owner_changes
+
+    empty = spark.createDataFrame([], LINKS)
+    assert ownership_groups(empty).count() == 0
+    assert ultimate_owners(empty).count() == 0
+    dated = spark.createDataFrame([], "data_arquivo date, owner_cnpj string, owned_cnpj string")
+    from regilake.operators.ownership import ownership_groups_by_month, ultimate_owners_by_month
+
+    assert group_changes(ownership_groups_by_month(dated)).count() == 0
+    assert owner_changes(ultimate_owners_by_month(dated)).count() == 0
