@@ -12,8 +12,9 @@ ingest.
 Subpackages:
 
 * ``regilake.functions`` -- column expressions (parsing, business rules).
-* ``regilake.sources``   -- readers and writers (archives, bronze, silver,
-  gold, catalog table, CSV and JSON exports).
+* ``regilake.sources``   -- readers and writers (archives as rows or by
+  path, bronze, silver, gold, bucketed layout, catalog table, CSV and JSON
+  exports).
 * ``regilake.operators`` -- DataFrame -> DataFrame operators (profile, quality,
   history, ownership graph, statistics).
 * ``regilake.plans``     -- composite jobs (run one month, backfill, resume).

@@ -13,7 +13,8 @@ of at most ``batch_lines`` lines, so memory stays bounded by the chunk size
 and one archive's bytes, never by a member's line count.  A ZIP stream
 cannot be split, so one archive is unpacked by one task; the lines are then
 written as bronze files of bounded size so every later stage reads them in
-parallel.
+parallel.  For archives stored as files, ``regilake.sources.archive_files``
+reads them by path instead and unpacks each member in its own task.
 """
 
 from __future__ import annotations
