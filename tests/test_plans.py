@@ -59,3 +59,25 @@ def test_one_month_read_prunes_partitions(spark, medium_dir, workdir):
     text = plan_text(df)
     assert "PartitionFilters: [isnotnull(data_arquivo" in text and "2025-03-01" in text
     assert df.count() == df.where("data_arquivo = date'2025-03-01'").count() > 0
+
+
+def test_partner_aggregate_spreads_a_hot_company(spark):
+    import datetime as dt
+
+    from regilake.operators.profile import profile_rows
+
+    month = dt.date(2025, 1, 1)
+    # Made-up partner table where one company holds most rows.
+    hot = [("00000417", f"***{i:06d}**", "22", month) for i in range(3000)]
+    rest = [(f"{i:08d}", f"***{i:06d}**", "49", month) for i in range(1000, 2500)]
+    partners = spark.createDataFrame(
+        hot + rest, "cnpj string, documento_socio string, codigo_qualificacao_socio string, data_arquivo date")
+    companies = spark.createDataFrame([("00000417", "05", month), ("00001000", "03", month)],
+                                      "cnpj string, cod_porte string, data_arquivo date")
+    df = profile_rows(companies, partners)
+    text = plan_text(df)
+    import re
+
+    assert re.search(r"hashpartitioning\(data_arquivo#\d+, cnpj#\d+, documento_socio#\d+", text)
+    got = {r.cnpj: r.qtde_socios for r in df.collect()}
+    assert got == {"00000417": 3000, "00001000": 1}
