@@ -198,46 +198,57 @@ def _both(spark, lake_root):
 
 
 def profile_by_legal_form_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Company rows, foreign-partner rows, targets and partner sums per month and legal form."""
     return profile_by_legal_form(*_both(spark, lake_root))
 
 
 def capital_by_size_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Share-capital statistics per month and size code, summed in decimal."""
     return capital_by_size(Lake(spark, lake_root).companies())
 
 
 def partner_count_histogram_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """How many gold rows have each distinct-partner count, per month."""
     return partner_count_histogram(*_both(spark, lake_root))
 
 
 def gold_control_totals_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Control totals of the gold profile per month."""
     return gold_control_totals(*_both(spark, lake_root))
 
 
 def top_companies_by_partners_job(spark: SparkSession, lake_root: str, k: int = 20) -> DataFrame:
+    """The companies with most distinct partner documents in each month (default 20)."""
     return top_companies_by_partners(*_both(spark, lake_root), k=k)
 
 
 def shared_documents_job(spark: SparkSession, lake_root: str, k: int = 50) -> DataFrame:
+    """The partner documents that appear with most companies in each month (default 50)."""
     return shared_documents(Lake(spark, lake_root).partners(), k=k)
 
 
 def partner_role_summary_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Partner rows and distinct companies per month, partner type and qualification code."""
     return partner_role_summary(Lake(spark, lake_root).partners())
 
 
 def hot_key_profile_job(spark: SparkSession, lake_root: str, k: int = 3) -> DataFrame:
+    """Profile of the companies with most partner rows in each month (default 3)."""
     return hot_key_profile(*_both(spark, lake_root), k=k)
 
 
 def target_rule_sensitivity_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Company rows kept out of the target list only by a non-canonical size code."""
     return target_rule_sensitivity(*_both(spark, lake_root))
 
 
 def partner_concentration_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Share of partner rows held by the top 1, 10 and 100 companies, per month."""
     return partner_concentration(Lake(spark, lake_root).partners())
 
 
 def name_search_job(spark: SparkSession, lake_root: str, term: str = "credito vale") -> DataFrame:
+    """Company rows whose normalized legal name contains a term (default 'credito vale')."""
     return name_search(Lake(spark, lake_root).companies(), term)
 
 

@@ -58,12 +58,15 @@ def capital_quantiles(companies: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
 
 
 def approx_partner_counts_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Estimated distinct partner documents per (month, company), for cheap monitoring."""
     return approx_partner_counts(Lake(spark, lake_root).partners())
 
 
 def approx_distinct_documents_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Estimated distinct documents and companies with partners per month."""
     return approx_distinct_documents(Lake(spark, lake_root).partners())
 
 
 def capital_quantiles_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Approximate median and 90th percentile of capital per month and canonical size code."""
     return capital_quantiles(Lake(spark, lake_root).companies())

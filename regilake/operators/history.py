@@ -364,52 +364,64 @@ def merge_current_profile(spark: SparkSession, companies: DataFrame, partners: D
 
 
 def capital_changes_job(spark: SparkSession, lake_root: str, min_ratio: float = 1.0) -> DataFrame:
+    """Share-capital moves between consecutive months."""
     return capital_changes(Lake(spark, lake_root).companies(), min_ratio)
 
 
 def partner_tenure_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """How long each company's current partners have been in place, per month."""
     return partner_tenure(Lake(spark, lake_root).partners())
 
 
 def foreign_partner_trend_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Months in which a company gained its first or lost its last foreign partner."""
     return foreign_partner_trend(Lake(spark, lake_root).partners())
 
 
 def company_changes_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Company keys that appear, disappear or change their attributes from one month to the next."""
     return company_changes(Lake(spark, lake_root).companies())
 
 
 def partner_churn_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Partner documents added and removed per company since the month before."""
     return partner_churn(Lake(spark, lake_root).partners())
 
 
 def target_transitions_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Company keys that became targets or stopped being targets from one month to the next."""
     lake = Lake(spark, lake_root)
     return target_transitions(lake.companies(), lake.partners())
 
 
 def size_transitions_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Matrix of size-code moves between consecutive months."""
     return size_transitions(Lake(spark, lake_root).companies())
 
 
 def company_history_scd_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Validity intervals of each company's attribute versions across the months."""
     return company_history_scd(Lake(spark, lake_root).companies())
 
 
 def current_register_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The latest known rows of every company key, closed companies included."""
     return current_register(Lake(spark, lake_root).companies())
 
 
 def company_lifespans_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """First and last month, months present and gaps per company key."""
     return company_lifespans(Lake(spark, lake_root).companies())
 
 
 def profile_changes_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Months in which a company's collapsed profile differs from its previous appearance."""
     lake = Lake(spark, lake_root)
     return profile_changes(lake.companies(), lake.partners())
 
 
 def merge_current_profile_job(spark: SparkSession, lake_root: str, state_root: str | None = None):
+    """Merge every silver month, in order, into the keyed current-profile table; returns it."""
     lake = Lake(spark, lake_root)
     state_root = state_root or fresh_folder(spark, "current-profile")
     return merge_current_profile(spark, lake.companies(), lake.partners(), state_root)

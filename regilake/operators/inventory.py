@@ -79,10 +79,12 @@ def month_completeness(inventory: DataFrame) -> DataFrame:
 
 
 def lake_months_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Which months each dataset has in each layer of the lake, with unit counts."""
     return lake_months(Lake(spark, lake_root))
 
 
 def month_completeness_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Whether both datasets exist for every month in the lake's range."""
     return month_completeness(lake_months(Lake(spark, lake_root)))
 
 

@@ -207,18 +207,22 @@ def company_profile_job(spark: SparkSession, lake_root: str, month=None,
 
 
 def partner_counts_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Distinct non-null partner documents per (month, company key) over the whole partner table."""
     return partner_counts(Lake(spark, lake_root).partners())
 
 
 def foreign_flags_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Whether any partner row of a (month, company key) carries the foreign qualification code."""
     return foreign_flags(Lake(spark, lake_root).partners())
 
 
 def foreign_partner_rows_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every partner row with its foreign flag, without grouping or filtering."""
     return foreign_partner_rows(Lake(spark, lake_root).partners())
 
 
 def target_companies_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Company rows the target rule selects, for every silver month."""
     lake = Lake(spark, lake_root)
     return target_companies(lake.companies(), lake.partners())
 

@@ -257,6 +257,7 @@ def bronze_repeated_lines(lines: DataFrame) -> DataFrame:
 
 
 def companies_without_partners_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Company rows of each silver month without any partner row of the same key."""
     lake = Lake(spark, lake_root)
     return companies_without_partners(lake.companies(), lake.partners())
 
@@ -274,26 +275,32 @@ def orphan_partners_job(spark: SparkSession, lake_root: str, out_root: str | Non
 
 
 def duplicate_company_keys_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Company keys with several rows in a month, and whether those rows differ."""
     return duplicate_company_keys(Lake(spark, lake_root).companies())
 
 
 def dedup_companies_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The silver company snapshots with exact repeated rows removed."""
     return dedup_companies(Lake(spark, lake_root).companies())
 
 
 def size_code_anomalies_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Counts of non-canonical size codes per month, with whether each would be the target code."""
     return size_code_anomalies(Lake(spark, lake_root).companies())
 
 
 def qualification_code_anomalies_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Counts of non-two-digit qualification codes per month, with whether each counts as foreign."""
     return qualification_code_anomalies(Lake(spark, lake_root).partners())
 
 
 def encoding_damage_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Per month, company names with replacement characters versus names with accents."""
     return encoding_damage(Lake(spark, lake_root).companies())
 
 
 def snapshot_quality_summary_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Rows, null keys, repeated keys, exact repeats and null counts per table and month."""
     lake = Lake(spark, lake_root)
     return snapshot_quality_summary(lake.companies(), lake.partners())
 
@@ -324,11 +331,13 @@ def bronze_parse_quarantine_job(spark: SparkSession, lake_root: str, out_root: s
 
 
 def bronze_file_control_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Control totals per landed file: lines, blank lines, records, CRLF lines, field-count errors."""
     lake = Lake(spark, lake_root)
     return bronze_file_control(lake.company_lines(), lake.partner_lines())
 
 
 def bronze_repeated_lines_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Lines repeated verbatim within one landed file."""
     lake = Lake(spark, lake_root)
     return bronze_repeated_lines(lake.company_lines().unionByName(lake.partner_lines()))
 

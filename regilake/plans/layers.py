@@ -83,12 +83,15 @@ def _to_json_job(spark: SparkSession, lake_root: str, spec: DatasetSpec, out_roo
 
 
 def companies_to_json_job(spark: SparkSession, lake_root: str, out_root: str | None = None):
+    """Landed company lines as JSON Lines records of text fields; returns the records written."""
     return _to_json_job(spark, lake_root, COMPANIES, out_root)
 
 
 def partners_to_json_job(spark: SparkSession, lake_root: str, out_root: str | None = None):
+    """Landed partner lines as JSON Lines records of text fields; returns the records written."""
     return _to_json_job(spark, lake_root, PARTNERS, out_root)
 
 
 def capital_decimal_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Share capital of every landed company line as text, 32-bit float and exact decimal."""
     return capital_decimal(Lake(spark, lake_root).company_lines())

@@ -410,12 +410,14 @@ def publish_silver_months(spark: SparkSession, lake: Lake, gold_root: str,
 
 
 def publish_gold_table_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Publish every silver month and read all of them through the catalog table."""
     gold_root = _fresh(spark, "publish") + "/gold"
     publish_silver_months(spark, Lake(spark, lake_root), gold_root)
     return spark.table(GOLD_TABLE)
 
 
 def preview_gold_job(spark: SparkSession, lake_root: str, n: int = 40) -> DataFrame:
+    """Publish every silver month and show 40 rows of the catalog table."""
     gold_root = _fresh(spark, "preview") + "/gold"
     publish_silver_months(spark, Lake(spark, lake_root), gold_root)
     return preview(spark.table(GOLD_TABLE), n)
