@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,17 @@ def _places(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones, and so on, compressed."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed, kind) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _batch(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
     columns = zip(*rows) if rows else [()] * len(schema)
     return pa.RecordBatch.from_arrays(
@@ -110,21 +122,23 @@ _SCORE = _schema(
 
 
 def token_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Blocks of documents (doc_id, text): sorted word hashes, and tokens as places among them."""
+    """Blocks of documents (doc_id, text): hashes of distinct words, and tokens as places among them."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        docs, size = [], 0
+        docs, places, size = [], {b"\n": 0}, 0
         for batch in batches:
             for doc_id, held, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
-                text = text.as_py()
-                docs.append((doc_id, held, split_tokens(text)))
-                size += len(text)
+                words = split_tokens(text.as_py())
+                words.append(b"\n")
+                ids = (places.setdefault(w, len(places)) for w in words)
+                docs.append((doc_id, held, np.fromiter(ids, np.uint32, len(words))))
+                size += len(text.as_buffer())
                 if size >= BLOCK_BYTES:
-                    yield _batch(_BLOCK, [_block(number, docs)])
-                    number, docs, size = number + 1, [], 0
+                    yield _batch(_BLOCK, [_block(number, docs, places)])
+                    number, docs, places, size = number + 1, [], {b"\n": 0}, 0
         if docs:
-            yield _batch(_BLOCK, [_block(number, docs)])
+            yield _batch(_BLOCK, [_block(number, docs, places)])
 
     rows = docs.select(
         F.col("doc_id").cast("bigint"), held_out.alias("held"), text_bytes("text").alias("text")
@@ -132,36 +146,29 @@ def token_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     return rows.mapInArrow(gather, from_arrow_schema(_BLOCK))
 
 
-def _block(number: int, docs: list[tuple[int, bool, list[bytes]]]) -> tuple:
-    places: dict[bytes, int] = {b"\n": 0}
-    tokens = np.fromiter(
-        (places.setdefault(w, len(places)) for _, _, words in docs for w in (*words, b"\n")), np.int64
-    )
+def _block(number: int, docs: list[tuple[int, bool, np.ndarray]], places: dict[bytes, int]) -> tuple:
+    ids, held, tokens = zip(*docs)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, places), np.uint64, len(places))
-    words, place = np.unique(hashes, return_inverse=True)
-    ids, held, texts = zip(*docs)
+    sizes = np.array([len(x) for x in tokens])
     return (
-        number,
-        len(tokens),
-        ids,
-        np.array([len(x) + 1 for x in texts]).tobytes(),
-        np.array(held, bool).tobytes(),
-        words.tobytes(),
-        place[tokens].astype(np.uint32).tobytes(),
+        number, int(sizes.sum()), ids, pack(sizes), pack(np.array(held, bool)),
+        pack(hashes), pack(np.concatenate(tokens)),
     )
 
 
 class _Block:
-    """One row of ``token_blocks`` as arrays."""
+    """One row of ``token_blocks`` as arrays; words are sorted hashes, tokens places among them."""
 
     def __init__(self, table: pa.Table):
-        row = {name: table.column(name)[0].as_py() for name in _BLOCK.names}
-        self.number = row["block"]
-        self.docs = row["docs"]
-        self.sizes = np.frombuffer(row["sizes"], np.int64)
-        self.held = np.frombuffer(row["held"], bool)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = np.frombuffer(row["tokens"], np.uint32).astype(np.int64)
+        def numbers(name: str, kind) -> np.ndarray:
+            return unpack(table.column(name)[0].as_buffer(), kind)
+
+        self.number = table.column("block")[0].as_py()
+        self.docs = table.column("docs")[0].values
+        self.sizes, self.held = numbers("sizes", np.int64), numbers("held", bool)
+        # Frequent words come first in a text, so stored places are mostly small.
+        self.words, place = np.unique(numbers("words", np.uint64), return_inverse=True)
+        self.tokens = place[numbers("tokens", np.uint32)]
         self.learnt = np.repeat(~self.held, self.sizes)
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
@@ -182,7 +189,7 @@ def _word_questions(parts: int):
                 counts = np.bincount(block.tokens[block.learnt], minlength=len(block.words))
                 edges = np.searchsorted(_places(block.words, parts), np.arange(parts + 1))
                 yield _batch(_WORDS, [
-                    (block.number, part, block.words[a:b].tobytes(), counts[a:b].tobytes())
+                    (block.number, part, pack(block.words[a:b]), pack(counts[a:b]))
                     for part, (a, b) in enumerate(zip(edges, edges[1:])) if a < b
                 ])
     return ask
@@ -196,7 +203,7 @@ def _seen(counts: np.ndarray) -> bytes:
 
 def _joined(table: pa.Table, name: str, kind) -> tuple[np.ndarray, np.ndarray]:
     """A binary column's numbers in one array, and where each row's begin."""
-    rows = [np.frombuffer(x.as_buffer(), kind) for x in table.column(name)]
+    rows = [unpack(x.as_buffer(), kind) for x in table.column(name)]
     return np.concatenate(rows), np.cumsum([0, *map(len, rows)])
 
 
@@ -213,7 +220,7 @@ def _word_totals(table: pa.Table) -> pa.Table:
     often = totals > totals.sum() * FREQUENT_SHARE
     top = [{"word": w, "total": n} for w, n in zip(words[often].view(np.int64), totals[often])]
     return pa.Table.from_batches([_batch(_WORD_TOTALS, [
-        (block, part, answers[a:b].tobytes(), None if k else seen, [] if k else top)
+        (block, part, pack(answers[a:b]), None if k else seen, [] if k else top)
         for k, ((block, part), a, b) in enumerate(zip(_keys(table), edges, edges[1:]))
     ])])
 
@@ -236,7 +243,7 @@ def _frequent(answers: DataFrame, words: Discounts) -> np.ndarray:
 def _answers(table: pa.Table, name: str, kind) -> np.ndarray:
     """All partitions' answers to a block, in the order of its questions."""
     order = np.argsort(table.column("part").to_numpy())
-    return np.concatenate([np.frombuffer(table.column(name)[int(k)].as_buffer(), kind) for k in order])
+    return np.concatenate([unpack(table.column(name)[int(k)].as_buffer(), kind) for k in order])
 
 
 class _Asked(NamedTuple):
@@ -276,9 +283,8 @@ def _pair_questions(frequent: np.ndarray, parts: int):
         for part, (a, b, c, d) in enumerate(zip(edges, edges[1:], runs, runs[1:])):
             if a < b:
                 rows.append((
-                    block.number, part, block.words[asked.first[asked.runs[c:d]]].tobytes(),
-                    sizes[c:d].tobytes(), seconds[a:b].tobytes(),
-                    learnt[a:b].tobytes(), alone[a:b].tobytes(),
+                    block.number, part, pack(block.words[asked.first[asked.runs[c:d]]]),
+                    pack(sizes[c:d]), pack(seconds[a:b]), pack(learnt[a:b]), pack(alone[a:b]),
                 ))
         return pa.Table.from_batches([_batch(_PAIRS, rows)])
     return ask
@@ -313,8 +319,8 @@ def _pair_totals(words: Discounts, frequent: np.ndarray):
         ]
         answers, seen = totals[pair].astype(np.uint32), _seen(totals)
         return pa.Table.from_batches([_batch(_PAIR_TOTALS, [
-            (block, part, answers[a:b].tobytes(), few[place[c:d]].tobytes(),
-             followed[place[c:d]].tobytes(), None if k else seen, [] if k else shared)
+            (block, part, pack(answers[a:b]), pack(few[place[c:d]]), pack(followed[place[c:d]]),
+             None if k else seen, [] if k else shared)
             for k, ((block, part), a, b, c, d) in enumerate(
                 zip(_keys(table), edges, edges[1:], runs, runs[1:]))
         ])])
@@ -360,7 +366,7 @@ def _scores(words: Discounts, pairs_model: Discounts, frequent: np.ndarray, shar
         starts = np.cumsum(block.sizes) - block.sizes
         base = np.log10((counts + 1) / (words.tokens + words.distinct + 1))
         return pa.table([
-            pa.array(block.docs, _I), pa.array(block.held), pa.array(block.sizes),
+            block.docs, pa.array(block.held), pa.array(block.sizes),
             np.add.reduceat((counts > 0)[block.tokens].astype(np.int64), starts),
             np.full(len(starts), words.tokens), np.add.reduceat(base[block.tokens], starts),
             np.add.reduceat(by_pair[place], starts),
