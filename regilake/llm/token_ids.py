@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,39 +14,60 @@ from regilake.llm.common import split_tokens
 #: File name of the tokenizer in the tokenizer folder.
 WORD_BPE = "word_bpe_49k.json"
 END_ID = 1
+#: Words kept in use, and as many again that were in use before.
 CACHED_WORDS = 500_000
-_MARKS = frozenset(b".,;:!?|%$&*#")
+_MARKS = b".,;:!?|%$&*#"
 _LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789")
 
+#: How byte-level vocabularies write bytes: visible Latin-1 characters stand for
+#: themselves, the others for the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [b for b in range(256) if b not in _VISIBLE]
+_SIGNS = [chr(b) if b in _VISIBLE else chr(256 + _OTHERS.index(b)) for b in range(256)]
+
 
 class WordEncoder(dict):
     """Ids of words as little-endian unsigned 32-bit numbers, kept for reuse.
 
-    Fits tokenizers that lower-case, drop white space and never merge across it:
-    a text's ids are then those of its words in order.  One closing mark after a
-    letter or digit is a word of its own to such a tokenizer, so the word
-    without it is looked up first.
+    Fits byte-level tokenizers that lower-case, drop white space and never merge across it:
+    a text's ids are then those of its words in order.  Closing marks after a
+    letter or digit are a word of their own to such a tokenizer, so the word
+    without them is looked up first.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._before: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(word) > 1 and word[-1] in _MARKS and word[-2] in _LETTERS:
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            found = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            ids = np.array(found, "<u4").tobytes()
+        ids = self._before.get(word)
+        if ids is None:
+            stem = word.rstrip(_MARKS)
+            if stem and len(stem) < len(word) and stem[-1] in _LETTERS:
+                ids = self[stem] + self[word[len(stem) :]]
+            else:
+                ids = b"".join([n.to_bytes(4, "little") for n in self._encoded(word)])
         if len(self) >= CACHED_WORDS:
+            self._before = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
+    def _encoded(self, word: bytes) -> list[int]:
+        text = word.decode()
+        low = text.lower()
+        if low.isalpha() and "\u03a3" not in text and is_normalized("NFC", text):
+            # One run of letters: nothing to split before the merges.  A capital sigma is
+            # left to the tokenizer, since Python lower-cases it by its place in the word.
+            signs = "".join([_SIGNS[b] for b in low.encode()])
+            return [token.id for token in self._tokenizer.model.tokenize(signs)]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
     def encode(self, text: bytes, end_id: int = END_ID) -> np.ndarray:
         """All ids of a UTF-8 text, then ``end_id``."""
-        ids = b"".join(map(self.__getitem__, split_tokens(text)))
+        ids = b"".join([self[word] for word in split_tokens(text)])
         return np.frombuffer(ids + end_id.to_bytes(4, "little"), "<u4")
 
 
