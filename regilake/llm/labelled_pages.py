@@ -17,6 +17,7 @@ PAGES = [
     "$P",
     "<div>$S</div>",
     "<p>$S</p>",
+    "<header>$S</header><article data-article><h1>$S</h1><p>$P</p></article><aside>$S</aside><footer>$S</footer>",
     "<p>$P</p>",
     "<h1>$S</h1><p>$P</p><p>$S</p>",
     """<html><head><title>$S</title></head><body><nav><ul>$L</ul></nav><div class="ad">$S</div>

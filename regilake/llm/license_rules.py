@@ -24,7 +24,7 @@ LICENSES = [
     ("artistic-1.0", "artistic", r"artistic license (?:version )?1 0", r"artistic 1 0"),
     ("artistic-2.0", "artistic", r"artistic license(?: version)? 2 0", r"artistic 2 0"),
     ("artistic", "artistic", r"(?:the )?artistic license", r"artistic"),
-    ("beerware", "beer", r"beer ?ware license", r"beerware"),
+    ("beerware", "beerware", r"beerware license", r"beerware"),
     ("blueoak-1.0", "oak", r"blue oak model license(?: 1 0 0)?", r"blueoak 1 0 0"),
     ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2 clause) bsd license|bsd 2 clause(?: license)?", r"bsd 2 clause"),
     ("bsd-3-clause", "bsd", r"(?:new|modified|revised|3 clause) bsd license|bsd 3 clause(?: license)?", r"bsd 3 clause"),
@@ -90,9 +90,9 @@ LICENSES = [
     ("osl-3.0", "open", r"open software license(?: version)?(?: v? ?3 0)?", r"osl 3 0"),
     ("php-3.01", "php", r"php license(?: version)?(?: 3 0\d?)?", r"php 3 0\d?"),
     ("postgresql", "postgresql", r"postgresql license", r"postgresql"),
-    ("psf-2.0", "python", r"python software foundation license(?: version 2)?|psf license", r"python 2 0"),
+    ("psf-2.0", "python", r"python software foundation license(?: version 2)?", r"python 2 0"),
     ("public-domain", "domain", r"(?:in|into|to) the public domain", r"public domain"),
-    ("qpl-1.0", "qt", r"(?:the )?q public license|qt public license", r"qpl 1 0"),
+    ("qpl-1.0", "qt", r"qt public license", r"qpl 1 0"),
     ("ruby", "ruby", r"ruby(?: s)? license", r"ruby"),
     ("sspl-1.0", "server", r"server side public license(?: v(?:ersion)? ?1)?", r"sspl 1 0"),
     ("unicode", "unicode", r"unicode (?:inc )?license(?: agreement)?", r"unicode (?:dfs 2016|3 0)"),
@@ -109,7 +109,7 @@ LICENSES = [
 #: Signature texts that name no licence: label, word, weight, pattern.
 CLAUSES = [
     ("copyright", "copyright", 0.5, r"copyright (?:c )?(?:19|20)\d\d(?: (?:19|20)\d\d)?"),
-    ("as-is", "warranties", 0.6, r"provided as is without warrant(?:y|ies) of any kind"),
+    ("as-is", "warranties", 0.6, r"provided as is without warranties of any kind"),
     ("as-is", "warranty", 0.6, r"provided as is without warranty of any kind"),
     ("mit", "hereby", 0.9, r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "fee", 0.9, r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
@@ -117,7 +117,8 @@ CLAUSES = [
     ("gpl", "redistribute", 0.8, r"redistribute it and or modify it under the terms of the gnu (?:lesser |affero )?general public license"),
     ("no-commercial-use", "commercial", 0.7, r"(?:not? for|non) commercial (?:use|purposes)"),
     ("proprietary", "confidential", 0.7, r"(?:proprietary and confidential|confidential and proprietary)"),
-    ("no-copying", "unauthorized", 0.7, r"unauthori[sz]ed (?:copying|reproduction|use|distribution)"),
+    ("no-copying", "unauthorized", 0.7, r"unauthorized (?:copying|reproduction|use|distribution)"),
+    ("no-copying", "unauthorised", 0.7, r"unauthorised (?:copying|reproduction|use|distribution)"),
     ("permission", "permission", 0.5, r"(?:used|reprinted|reproduced) (?:with|by) (?:the )?permission"),
     ("terms", "terms", 0.4, r"subject to (?:the )?(?:following )?terms and conditions"),
 ]

@@ -140,9 +140,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         _page_id(h.get("warc-refers-to")),
                         block.partition(b"\r\n\r\n")[2] if h["warc-type"] == "response" else None,
                     ))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, (_, t) in zip(zip(*rows), _FIELDS)], schema=schema
-                )
+                if rows:
+                    columns = [pa.array(c, t) for c, (_, t) in zip(zip(*rows), _FIELDS)]
+                    yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     files = spark.read.format("binaryFile").load(path).filter("length > 0").select("content")
     return files.mapInArrow(parse, _RECORD)
