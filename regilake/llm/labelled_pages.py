@@ -17,6 +17,8 @@ PAGES = [
     "$P",
     "<div>$S</div>",
     "<p>$S</p>",
+    "<p>$S</p><p>$S</p>",
+    "<h2>$S</h2><p>$S</p>",
     "<header>$S</header><article data-article><h1>$S</h1><p>$P</p></article><aside>$S</aside><footer>$S</footer>",
     "<p>$P</p>",
     "<h1>$S</h1><p>$P</p><p>$S</p>",
