@@ -16,14 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: an optional leading separator, then either a quoted value
-# (doubled quotes allowed, closing quote optional, trailing junk up to the
-# next separator kept) or a bare run of non-separator characters.
-FIELD_PATTERN = r'(?:^|;)(?:"(?:[^"]|"")*+"?[^;]*|[^;]*)'
+# One field: either a quoted value (doubled quotes allowed, closing quote
+# optional, anything up to the next separator kept) or a bare run of
+# non-separator characters.
+FIELD = r'(?:"(?:[^"]|"")*+"?[^;]*+|[^;]*+)'
+# Lines with this many characters may have more fields than Spark's CSV parser
+# takes, so their surplus fields are cut off before parsing.
+LONG_LINE = 20_000
 # An optional sign and decimal digits.
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 # A plain decimal number with a point as decimal separator.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,8 +39,8 @@ def decode_line(raw: Column | str, encoding: str = "ISO-8859-1") -> Column:
 
 
 # Stands for "missing" in the CSV parser so that a quoted empty field can be
-# told apart from an unquoted one; it cannot occur in a decoded line.
-_MISSING = "\u0000"
+# told apart from an unquoted one; it is not a character, so no text has it.
+_MISSING = "\uffff"
 
 
 def csv_record(line: Column | str, names, keep_empty: bool = False) -> Column:
@@ -51,7 +54,10 @@ def csv_record(line: Column | str, names, keep_empty: bool = False) -> Column:
     options = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     if keep_empty:
         options.update({"nullValue": _MISSING, "emptyValue": ""})
-    return F.from_csv(_col(line), schema, options)
+    first = rf"\A{FIELD}(?:;{FIELD}){{0,{len(names) - 1}}}"
+    text = _col(line)
+    short = F.when(F.length(text) < LONG_LINE, text).otherwise(F.regexp_extract(text, first, 0))
+    return F.from_csv(short, schema, options)
 
 
 def is_blank_line(raw: Column | str) -> Column:
@@ -66,9 +72,9 @@ def csv_fields(line: Column | str) -> Column:
 
     The result is an array whose n-th element is the n-th field with its
     leading separator; use ``csv_field`` to get a clean value.  An empty
-    line gives an empty array.
+    line gives one empty field.
     """
-    return F.regexp_extract_all(_col(line), F.lit(FIELD_PATTERN), 0)
+    return F.regexp_extract_all(F.concat(F.lit(";"), _col(line)), F.lit(f";{FIELD}"), 0)
 
 
 def field_count(fields: Column) -> Column:
@@ -79,15 +85,14 @@ def field_count(fields: Column) -> Column:
 def csv_field(fields: Column, position: int, keep_empty: bool = False) -> Column:
     """Value of the field at 1-based ``position``.
 
-    A quoted value loses its quotes and its doubled quotes become single.
+    A quoted value loses its quotes and its doubled quotes become single; text
+    after the closing quote leaves the field as it was written.
     A missing field is null.  An empty field is null, unless ``keep_empty``
     is set, in which case a quoted empty field is the empty string (an
     unquoted empty field is still null).
     """
-    raw = F.try_element_at(fields, F.lit(position))
-    if position > 1:
-        raw = F.regexp_replace(raw, "^;", "")
-    quoted = raw.startswith('"')
+    raw = F.regexp_replace(F.try_element_at(fields, F.lit(position)), "^;", "")
+    quoted = raw.rlike(r'\A"(?:[^"]|"")*+"?\z')
     inner = F.replace(
         F.regexp_extract(raw, r'^"((?:[^"]|"")*+)', 1), F.lit('""'), F.lit('"')
     )

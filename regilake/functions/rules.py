@@ -35,7 +35,7 @@ def is_foreign(code: Column | str, foreign_code: int = FOREIGN_CODE) -> Column:
     """
     if foreign_code < 0:
         raise ValueError("foreign_code must be a non-negative integer")
-    pattern = rf"^\+?0*{int(foreign_code)}$" if foreign_code else r"^[+-]?0+$"
+    pattern = rf"^\+?0*{int(foreign_code)}\z" if foreign_code else r"^[+-]?0+\z"
     return F.coalesce(F.trim(_col(code)).rlike(pattern), F.lit(False))
 
 

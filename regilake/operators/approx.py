@@ -15,7 +15,7 @@ Quantiles use ``percentile_approx`` whose rank error is at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regilake.functions.rules import CANONICAL_SIZE_CODES
@@ -26,20 +26,25 @@ MONTH_LG_K = 16
 QUANTILE_ACCURACY = 10000
 
 
+def _counted(column: str) -> Column:
+    """Text as a sketch should see it: sketches ignore empty strings, so every value gets a prefix."""
+    return F.concat(F.lit("="), F.col(column))
+
+
 def approx_partner_counts(partners: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct non-null documents per (month, company)."""
     return (
         partners.where(F.col("cnpj").isNotNull())
         .groupBy("data_arquivo", "cnpj")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("documento_socio", lg_k)).alias("qtde_socios_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_counted("documento_socio"), lg_k)).alias("qtde_socios_approx"))
     )
 
 
 def approx_distinct_documents(partners: DataFrame, lg_k: int = MONTH_LG_K) -> DataFrame:
     """Estimated distinct documents and distinct companies per month."""
     return partners.groupBy("data_arquivo").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("documento_socio", lg_k)).alias("documents"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("cnpj", lg_k)).alias("companies"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_counted("documento_socio"), lg_k)).alias("documents"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(_counted("cnpj"), lg_k)).alias("companies"),
     )
 
 

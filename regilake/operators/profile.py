@@ -237,7 +237,7 @@ def multi_month_profile_job(spark: SparkSession, lake_root: str,
     lake = Lake(spark, lake_root)
     gold_root = gold_root or fresh_folder(spark, "gold")
     write_months(multi_month_profile(lake.companies(), lake.partners()), gold_root,
-                 files_per_partition=16)
+                 gather=True)
     return read_snapshots(spark, gold_root).select("data_arquivo", *GOLD_COLUMNS)
 
 

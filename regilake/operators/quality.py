@@ -26,9 +26,12 @@ from regilake.schemas import COMPANIES, PARTNERS
 from regilake.sources.bronze import dataset_from_path, split_lines, with_month
 from regilake.functions.parsing import decode_line, is_blank_line
 from regilake.sources.lake import Lake
-from regilake.sources.snapshots import write_months
+from regilake.sources.snapshots import read_snapshots, write_months
 from regilake.sources.storage import fresh_folder
 
+#: Columns of the quarantine folder, which has no files while all lines are sound.
+QUARANTINED = "arquivo string, linha bigint, raw string, reason string"
+
 KEYS = ["data_arquivo", "cnpj"]
 COMPANY_COLUMNS = list(COMPANIES.fields) + ["data_arquivo"]
 PARTNER_COLUMNS = list(PARTNERS.fields) + ["data_arquivo"]
@@ -119,7 +122,7 @@ def qualification_code_anomalies(partners: DataFrame) -> DataFrame:
     """Counts of qualification codes that are null or not two ASCII digits."""
     code = F.col("codigo_qualificacao_socio")
     return (
-        partners.where(code.isNull() | ~code.rlike("^[0-9]{2}$"))
+        partners.where(code.isNull() | ~code.rlike(r"^[0-9]{2}\z"))
         .groupBy("data_arquivo", "codigo_qualificacao_socio")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("data_arquivo", "codigo_qualificacao_socio", "rows",
@@ -199,7 +202,7 @@ def bronze_parse_quarantine(lines: DataFrame) -> DataFrame:
     rules = [
         ("field_count", field_count(f) != COMPANIES.width),
         ("null_key", key.isNull()),
-        ("key_format", key.isNotNull() & ~key.rlike("^[0-9]{8}$")),
+        ("key_format", key.isNotNull() & ~key.rlike(r"^[0-9]{8}\z")),
         ("bad_integer", (ints[0].isNotNull() & ~is_signed_integer(ints[0]))
          | (ints[1].isNotNull() & ~is_signed_integer(ints[1]))),
         ("bad_capital", capital.isNotNull() & ~is_plain_decimal(capital)),
@@ -266,10 +269,9 @@ def orphan_partners_job(spark: SparkSession, lake_root: str, out_root: str | Non
     """Write the orphan partner rows to a quarantine folder by month; read them back."""
     lake = Lake(spark, lake_root)
     out_root = out_root or fresh_folder(spark, "quarantine") + "/orphan_partners"
-    write_months(orphan_partners(lake.companies(), lake.partners()), out_root)
-    from regilake.sources.snapshots import read_snapshots
-
-    return read_snapshots(spark, out_root).select(
+    orphans = orphan_partners(lake.companies(), lake.partners())
+    write_months(orphans, out_root)
+    return read_snapshots(spark, out_root, orphans.schema).select(
         "data_arquivo", "cnpj", "tipo_socio", "nome_socio", "documento_socio",
         "codigo_qualificacao_socio", "reason")
 
@@ -327,7 +329,7 @@ def bronze_parse_quarantine_job(spark: SparkSession, lake_root: str, out_root: s
     load_companies_with_quarantine(
         Lake(spark, lake_root).company_lines(), f"{out_root}/silver/empresas", quarantine
     )
-    return spark.read.parquet(quarantine).select("arquivo", "linha", "reason", "raw")
+    return spark.read.schema(QUARANTINED).parquet(quarantine).select("arquivo", "linha", "reason", "raw")
 
 
 def bronze_file_control_job(spark: SparkSession, lake_root: str) -> DataFrame:

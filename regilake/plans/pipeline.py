@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from regilake.functions.dates import month_from_path
 from regilake.operators.profile import company_profile, multi_month_profile
-from regilake.schemas import COMPANIES, GOLD_COLUMNS, PARTNERS, DatasetSpec
+from regilake.schemas import BRONZE_LINES, COMPANIES, GOLD_COLUMNS, PARTNERS, DatasetSpec
 from regilake.sources.archives import archive_index, select_archives, unpack_lines
 from regilake.sources.bronze import typed_records
 from regilake.sources.catalog import GOLD_TABLE, preview, register_table
@@ -44,8 +44,6 @@ log = logging.getLogger("regilake.pipeline")
 
 DATASET_SPECS = (COMPANIES, PARTNERS)
 PUBLISHED_LOG = "_published"
-# Files per gold month in multi-month writes.
-GOLD_FILES_PER_MONTH = 16
 
 
 class IncompleteMonthError(ValueError):
@@ -117,8 +115,12 @@ def run_month(
     if missing:
         raise IncompleteMonthError(f"month {m} has no archives of: {', '.join(missing)}")
 
-    write_months(unpack_lines(selected), layout.bronze, partition=("dataset", "data_arquivo"))
-    bronze = read_snapshots(spark, layout.bronze).where(F.col("data_arquivo") == F.lit(m))
+    for spec in DATASET_SPECS:
+        # Each folder is replaced as a whole, so archives that are now empty leave no old lines.
+        unpacked = unpack_lines(selected.where(F.col("dataset") == spec.name))
+        folder = f"{layout.bronze}/dataset={spec.name}/data_arquivo={m}"
+        unpacked.drop("dataset", "data_arquivo").write.mode("overwrite").parquet(folder)
+    bronze = read_snapshots(spark, layout.bronze, BRONZE_LINES).where(F.col("data_arquivo") == F.lit(m))
     for spec in DATASET_SPECS:
         lines = bronze.where(F.col("dataset") == spec.name)
         write_month(typed_records(lines, spec), layout.silver(spec.name), m)
@@ -364,7 +366,7 @@ def backfill(
         c = _silver_for(spark, sources, COMPANIES, batch, staging_root)
         p = _silver_for(spark, sources, PARTNERS, batch, staging_root)
         write_months(multi_month_profile(c, p, check=False), gold_root,
-                     files_per_partition=GOLD_FILES_PER_MONTH)
+                     gather=True)
         _record_published(spark, gold_root, batch)
         report.computed += batch
         jobs += 1
@@ -380,22 +382,27 @@ def _fresh(spark: SparkSession, name: str) -> str:
     return fresh_folder(spark, name)
 
 
-def run_month_job(spark: SparkSession, lake_root: str, month=None, out_root: str | None = None):
-    """Run the latest archive month that has both datasets (or ``month``)."""
+def run_month_job(spark: SparkSession, lake_root: str, month=None, out_root: str | None = None,
+                  table: str = "cnpjs_month"):
+    """Run the latest archive month that has both datasets (or ``month``).
+
+    The job registers a table of its own, so a published table keeps its place.
+    """
     lake = Lake(spark, lake_root)
     if month is None:
         idx = archive_index(lake.archives().select("path")).where(F.col("dataset").isNotNull())
         per = idx.groupBy("data_arquivo").agg(F.countDistinct("dataset").alias("n"))
         month = per.where(F.col("n") == 2).agg(F.max("data_arquivo")).first()[0]
     out_root = out_root or _fresh(spark, "run-month")
-    return run_month(spark, lake.archives(), out_root, month, relocate_table=True)
+    return run_month(spark, lake.archives(), out_root, month, table=table, relocate_table=True)
 
 
-def backfill_job(spark: SparkSession, lake_root: str, gold_root: str | None = None) -> DataFrame:
+def backfill_job(spark: SparkSession, lake_root: str, gold_root: str | None = None,
+                 table: str = "cnpjs_backfill") -> DataFrame:
     """Backfill every complete month of the lake; returns the published table."""
     gold_root = gold_root or _fresh(spark, "backfill") + "/gold"
-    backfill(spark, Lake(spark, lake_root), gold_root, relocate_table=True)
-    return _gold_frame(spark.table(GOLD_TABLE))
+    backfill(spark, Lake(spark, lake_root), gold_root, table=table, relocate_table=True)
+    return _gold_frame(spark.table(table))
 
 
 def publish_silver_months(spark: SparkSession, lake: Lake, gold_root: str,
@@ -416,22 +423,24 @@ def publish_gold_table_job(spark: SparkSession, lake_root: str) -> DataFrame:
     return spark.table(GOLD_TABLE)
 
 
-def preview_gold_job(spark: SparkSession, lake_root: str, n: int = 40) -> DataFrame:
+def preview_gold_job(spark: SparkSession, lake_root: str, n: int = 40,
+                     table: str = "cnpjs_preview") -> DataFrame:
     """Publish every silver month and show 40 rows of the catalog table."""
     gold_root = _fresh(spark, "preview") + "/gold"
-    publish_silver_months(spark, Lake(spark, lake_root), gold_root)
-    return preview(spark.table(GOLD_TABLE), n)
+    publish_silver_months(spark, Lake(spark, lake_root), gold_root, table)
+    return preview(spark.table(table), n)
 
 
-def rerun_month_job(spark: SparkSession, lake_root: str, month=None, reruns: int = 2) -> DataFrame:
+def rerun_month_job(spark: SparkSession, lake_root: str, month=None, reruns: int = 2,
+                    table: str = "cnpjs_rerun") -> DataFrame:
     """Publish every silver month, then rerun one month; returns the table."""
     lake = Lake(spark, lake_root)
     gold_root = _fresh(spark, "rerun") + "/gold"
-    months = publish_silver_months(spark, lake, gold_root)
+    months = publish_silver_months(spark, lake, gold_root, table)
     target = _date(month) if month else months[len(months) // 2]
     for _ in range(reruns):
-        publish_month(spark, lake.companies(), lake.partners(), gold_root, target, table=GOLD_TABLE)
-    return _gold_frame(spark.table(GOLD_TABLE))
+        publish_month(spark, lake.companies(), lake.partners(), gold_root, target, table=table)
+    return _gold_frame(spark.table(table))
 
 
 def export_gold_csv_job(spark: SparkSession, lake_root: str, month=None) -> DataFrame:

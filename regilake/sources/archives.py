@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -93,13 +94,7 @@ def select_archives(
         return df
 
     cols = ["path", "dataset", "data_arquivo", "page", "length", "modification_time"]
-    if not with_content:
-        return chosen(archives).select(*cols)
-    # The path rules cannot be pushed into a scan, so the chosen paths are
-    # found from the path column alone (one entry per archive) and the bytes
-    # are read through an IN filter that the scan can use to skip row groups.
-    paths = [r.path for r in chosen(archives.select("path")).select("path").collect()]
-    return chosen(archives.where(F.col("path").isin(paths))).select(*cols, "content")
+    return chosen(archives).select(*cols, *(["content"] if with_content else []))
 
 
 def _open(path: str, content: bytes) -> zipfile.ZipFile:
@@ -127,7 +122,7 @@ def iter_member_lines(zf: zipfile.ZipFile, info: zipfile.ZipInfo, path: str,
                 rest = parts.pop()
                 if parts:
                     yield parts
-    except (zipfile.BadZipFile, OSError, ValueError, EOFError, RuntimeError) as exc:
+    except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError) as exc:
         raise ArchiveError(f"cannot read archive {path}, member {info.filename}: {exc}") from exc
     if rest:
         yield [rest]
@@ -183,6 +178,12 @@ def _unpack_batches(batches: Iterable[pa.RecordBatch], batch_lines: int) -> Iter
                     yield emit(key, info.filename, first, pending)
 
 
+def _dealt(archives: DataFrame) -> DataFrame:
+    """Archives dealt out by path, as a table may hold many of them in one row group."""
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.repartition(tasks, "path")
+
+
 def unpack_lines(selected: DataFrame, batch_lines: int = BATCH_LINES) -> DataFrame:
     """One row per physical line of every file member of every archive.
 
@@ -192,7 +193,7 @@ def unpack_lines(selected: DataFrame, batch_lines: int = BATCH_LINES) -> DataFra
     are not decoded and no line is dropped.  An unreadable archive fails the
     job with an error naming its path.
     """
-    src = selected.select("path", "content", "dataset", "data_arquivo", "page")
+    src = _dealt(selected.select("path", "content", "dataset", "data_arquivo", "page"))
     return src.mapInArrow(lambda it: _unpack_batches(it, batch_lines), BRONZE_LINES)
 
 
@@ -228,7 +229,7 @@ def _list_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def archive_members(archives: DataFrame) -> DataFrame:
     """Every entry of every archive, directories included, with its size and
     physical line count (0 for directories)."""
-    return archives.select("path", "content").mapInArrow(_list_batches, MEMBER_LISTING)
+    return _dealt(archives.select("path", "content")).mapInArrow(_list_batches, MEMBER_LISTING)
 
 
 def late_archives(archives: DataFrame) -> DataFrame:

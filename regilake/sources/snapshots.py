@@ -31,22 +31,19 @@ def write_months(
     root: str,
     partition: str | tuple[str, ...] = PARTITION,
     max_records_per_file: int = 5_000_000,
-    files_per_partition: int | None = None,
-    spread_by: tuple[str, ...] = ("cnpj",),
+    gather: bool = False,
 ) -> None:
     """Write a multi-month frame, replacing exactly the partitions it contains.
 
     Files are capped at ``max_records_per_file`` rows so that a month that
     arrives through one task (one archive) is still read back in parallel.
-    With ``files_per_partition`` the rows are first hash-partitioned on the
-    partition columns plus a bucket of ``spread_by``, so each month is
-    written by about that many tasks instead of every task writing a small
-    file for every month it holds.
+    With ``gather`` the rows of a month are brought together first, so that not
+    every task writes a small file for every month it holds; adaptive execution
+    gives a month as many tasks as its size needs.
     """
     cols = (partition,) if isinstance(partition, str) else tuple(partition)
-    if files_per_partition:
-        bucket = F.pmod(F.xxhash64(*spread_by), F.lit(files_per_partition))
-        df = df.repartition(*[F.col(c) for c in cols], bucket)
+    if gather:
+        df = df.hint("rebalance", *[F.col(c) for c in cols])
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -62,9 +59,13 @@ def write_month(df: DataFrame, root: str, month) -> None:
     out.write.mode("overwrite").parquet(month_folder(root, month))
 
 
-def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """All months of a snapshot folder; filters on the month prune folders."""
-    return spark.read.option("basePath", root).parquet(root)
+def read_snapshots(spark: SparkSession, root: str, schema=None) -> DataFrame:
+    """All months of a snapshot folder; filters on the month prune folders.
+
+    A folder that may hold no month yet needs the ``schema`` of its rows.
+    """
+    reader = spark.read.option("basePath", root)
+    return (reader.schema(schema) if schema is not None else reader).parquet(root)
 
 
 def read_month(spark: SparkSession, root: str, month) -> DataFrame:

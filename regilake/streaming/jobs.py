@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from regilake.operators.profile import multi_month_profile
 from regilake.schemas import COMPANIES, PARTNERS, DatasetSpec
 from regilake.sources.archive_files import unpack_archive_files
+from regilake.schemas import BRONZE_LINES
 from regilake.sources.archives import archive_index, unpack_lines
 from regilake.sources.bronze import typed_records
 from regilake.sources.snapshots import read_snapshots, write_months
@@ -47,6 +48,9 @@ BRONZE_FILE_LINES = T.StructType(
     ]
 )
 
+#: Files count as new however long before the newest one they were modified.
+ANY_AGE = "100000d"
+
 
 def archive_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Landed archives as a stream, shaped like the batch archive listing.
@@ -59,6 +63,7 @@ def archive_stream(spark: SparkSession, landing_glob: str, max_files_per_trigger
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .load(landing_glob)
         .select(
             "path",
@@ -118,6 +123,7 @@ def start_lines_to_silver(
     lines = (
         spark.readStream.schema(BRONZE_FILE_LINES)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .parquet(lines_dir)
     )
     records = typed_records(lines, spec)
@@ -148,25 +154,31 @@ class MonthProfilePublisher:
 
     def __init__(self, out_root: str):
         self.bronze_root = f"{out_root}/bronze"
+        self.landed_root = f"{out_root}/landed"
         self.gold_root = f"{out_root}/gold"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = unpack_lines(_selected(batch))
-        target = f"{self.bronze_root}/batch={batch_id}"
-        lines.write.mode("overwrite").partitionBy("dataset", "data_arquivo").parquet(target)
-        touched = [r[0] for r in spark.read.parquet(target).select("data_arquivo").distinct().collect()]
-        if not touched:
+        selected = _selected(batch)
+        arrived = selected.select("dataset", "data_arquivo").distinct()
+        arrived.write.mode("overwrite").parquet(f"{self.landed_root}/batch={batch_id}")
+        landed = spark.read.schema("dataset string, data_arquivo date, batch bigint").parquet(self.landed_root)
+        touched = landed.where(F.col("batch") == batch_id).select("data_arquivo").distinct()
+        months = (
+            landed.join(touched, "data_arquivo", "left_semi")
+            .groupBy("data_arquivo")
+            .agg(F.collect_set("dataset").alias("datasets"))
+            .collect()
+        )
+        if not months:  # no archive of the register in this batch
             return
-        bronze = read_snapshots(spark, self.bronze_root)
-        touched_lines = bronze.where(F.col("data_arquivo").isin(touched))
-        datasets = touched_lines.groupBy("data_arquivo").agg(
-            F.collect_set("dataset").alias("datasets")
-        ).collect()
-        ready = [r.data_arquivo for r in datasets
-                 if {COMPANIES.name, PARTNERS.name} <= set(r.datasets)]
+        target = f"{self.bronze_root}/batch={batch_id}"
+        unpack_lines(selected).write.mode("overwrite").partitionBy("dataset", "data_arquivo").parquet(target)
+        # An archive without lines counts as landed too.
+        ready = [r.data_arquivo for r in months if {COMPANIES.name, PARTNERS.name} <= set(r.datasets)]
         if not ready:
             return
+        bronze = read_snapshots(spark, self.bronze_root, BRONZE_LINES)
         of_ready = bronze.where(F.col("data_arquivo").isin(ready))
         companies = typed_records(of_ready.where(F.col("dataset") == COMPANIES.name), COMPANIES)
         partners = typed_records(of_ready.where(F.col("dataset") == PARTNERS.name), PARTNERS)
