@@ -92,14 +92,26 @@ def csv_field(fields: Column, position: int, keep_empty: bool = False) -> Column
     unquoted empty field is still null).
     """
     raw = F.regexp_replace(F.try_element_at(fields, F.lit(position)), "^;", "")
-    quoted = raw.rlike(r'\A"(?:[^"]|"")*+"?\z')
+    value = _unquoted(raw)
+    if keep_empty:
+        return F.when(_is_quoted(raw) | (raw != ""), value)
+    return F.when(value != "", value)
+
+
+def _is_quoted(raw: Column) -> Column:
+    return raw.rlike(r'\A"(?:[^"]|"")*+"?\z')
+
+
+def _unquoted(raw: Column) -> Column:
     inner = F.replace(
         F.regexp_extract(raw, r'^"((?:[^"]|"")*+)', 1), F.lit('""'), F.lit('"')
     )
-    value = F.when(quoted, inner).otherwise(raw)
-    if keep_empty:
-        return F.when(quoted | (raw != ""), value)
-    return F.when(value != "", value)
+    return F.when(_is_quoted(raw), inner).otherwise(raw)
+
+
+def csv_values(line: Column | str) -> Column:
+    """Every field's value as an array of texts; an empty field is the empty string."""
+    return F.transform(csv_fields(line), lambda f: _unquoted(F.regexp_replace(f, "^;", "")))
 
 
 def is_signed_integer(text: Column | str) -> Column:

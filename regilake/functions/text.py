@@ -34,4 +34,8 @@ def _normalize_udf(values: pd.Series) -> pd.Series:
 
 
 def normalize_text(col: Column | str) -> Column:
-    return _normalize_udf(F.col(col) if isinstance(col, str) else col)
+    """``normalize_value`` of a column; only texts with non-ASCII characters go to Python."""
+    text = F.col(col) if isinstance(col, str) else col
+    plain = ~text.rlike(r"[^\x00-\x7F]")
+    spaced = F.trim(F.regexp_replace(F.lower(text), r"[\x09-\x0D\x1C-\x20]+", " "))
+    return F.when(plain, spaced).otherwise(_normalize_udf(F.when(~plain, text)))

@@ -129,20 +129,10 @@ def hot_key_profile(companies: DataFrame, partners: DataFrame, k: int = 3) -> Da
     top = top_k_per_group(
         per_key, ["data_arquivo"], [F.col("partner_rows").desc(), F.col("cnpj").asc()], k
     )
-    company_rows = (
-        companies.where(F.col("cnpj").isNotNull())
-        .join(top.select("data_arquivo", "cnpj"), ["data_arquivo", "cnpj"], "left_semi")
-        .groupBy("data_arquivo", "cnpj")
-        .agg(F.count(F.lit(1)).alias("company_rows"))
-    )
-    return top.join(company_rows, ["data_arquivo", "cnpj"], "left").select(
-        "data_arquivo",
-        "cnpj",
-        "partner_rows",
-        "qtde_socios",
-        "flag_socio_estrangeiro",
-        F.coalesce("company_rows", F.lit(0).cast("bigint")).alias("company_rows"),
-    )
+    held = companies.select("data_arquivo", "cnpj", F.lit(1).alias("held"))
+    columns = ["data_arquivo", "cnpj", "partner_rows", "qtde_socios", "flag_socio_estrangeiro"]
+    return top.join(held, ["data_arquivo", "cnpj"], "left").groupBy(*columns).agg(
+        F.count("held").alias("company_rows"))
 
 
 def target_rule_sensitivity(companies: DataFrame, partners: DataFrame) -> DataFrame:

@@ -347,7 +347,7 @@ def merge_current_profile(spark: SparkSession, companies: DataFrame, partners: D
     from regilake.sources.snapshots import read_snapshots, write_months
 
     monthly = f"{state_root}/monthly_profile"
-    write_months(_collapsed_profile(companies, partners), monthly)
+    write_months(_collapsed_profile(companies, partners), monthly, gather=True)
     collapsed = read_snapshots(spark, monthly)
     current = None
     for i, m in enumerate(months_of(collapsed)):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,22 @@ def lake_months(lake: Lake) -> DataFrame:
     )
 
 
+def months_held(lake: Lake) -> DataFrame:
+    """Distinct (dataset, layer, month) held by the lake.
+
+    Only months and paths are read, never the content of lines or archives.
+    """
+    parts = [archive_index(lake.archives().select("path")).select(
+        "dataset", F.lit("archive").alias("layer"), "data_arquivo")]
+    for spec in (COMPANIES, PARTNERS):
+        for layer, months in (
+            ("silver", lake.silver(spec).select("data_arquivo")),
+            ("bronze", lake.bronze(spec).select(month_from_path("arquivo").alias("data_arquivo"))),
+        ):
+            parts.append(months.select(F.lit(spec.name).alias("dataset"), F.lit(layer).alias("layer"), "data_arquivo"))
+    return reduce(DataFrame.unionByName, parts).dropna().distinct()
+
+
 def month_completeness(inventory: DataFrame) -> DataFrame:
     """Per month in the lake's range: whether each dataset exists in any layer.
 
@@ -85,35 +103,37 @@ def lake_months_job(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def month_completeness_job(spark: SparkSession, lake_root: str) -> DataFrame:
     """Whether both datasets exist for every month in the lake's range."""
-    return month_completeness(lake_months(Lake(spark, lake_root)))
+    return month_completeness(months_held(Lake(spark, lake_root)))
 
 
 # ------------------------------------- equivalent SQL, used by the tests
 
+_RECORDS = "WHERE octet_length(conteudo) > 0 AND conteudo <> '\\x0D'::BLOB"
+
 _LAYER_ROWS = """
 WITH r AS (
   SELECT 'silver' AS layer, 'empresas' AS dataset, data_arquivo FROM empresas
   UNION ALL SELECT 'silver', 'socios', data_arquivo FROM socios
   UNION ALL SELECT 'bronze', 'empresas',
-    CAST(regexp_extract(arquivo, '([0-9]{4}-[0-9]{2})-[0-9]{2}/[^/]*$', 1) || '-01' AS DATE)
-    FROM empresas_bronze WHERE octet_length(conteudo) > 0 AND conteudo <> '\\x0D'::BLOB
+    CAST(regexp_extract(arquivo, '([0-9]{{4}}-[0-9]{{2}})-[0-9]{{2}}/[^/]*$', 1) || '-01' AS DATE)
+    FROM empresas_bronze {lines}
   UNION ALL SELECT 'bronze', 'socios',
-    CAST(regexp_extract(arquivo, '([0-9]{4}-[0-9]{2})-[0-9]{2}/[^/]*$', 1) || '-01' AS DATE)
-    FROM socios_bronze WHERE octet_length(conteudo) > 0 AND conteudo <> '\\x0D'::BLOB
+    CAST(regexp_extract(arquivo, '([0-9]{{4}}-[0-9]{{2}})-[0-9]{{2}}/[^/]*$', 1) || '-01' AS DATE)
+    FROM socios_bronze {lines}
   UNION ALL SELECT 'archive',
     CASE regexp_extract(path, '(?:^|/)([A-Za-z]+)[0-9]+\\.zip$', 1)
       WHEN 'Empresas' THEN 'empresas' WHEN 'Socios' THEN 'socios' END,
-    CAST(regexp_extract(path, '(?:^|/)([0-9]{4}-[0-9]{2})/[^/]*$', 1) || '-01' AS DATE)
-    FROM arquivos_zip WHERE regexp_matches(path, '(?:^|/)[0-9]{4}-[0-9]{2}/(Empresas|Socios)[0-9]+\\.zip$'))
+    CAST(regexp_extract(path, '(?:^|/)([0-9]{{4}}-[0-9]{{2}})/[^/]*$', 1) || '-01' AS DATE)
+    FROM arquivos_zip WHERE regexp_matches(path, '(?:^|/)[0-9]{{4}}-[0-9]{{2}}/(Empresas|Socios)[0-9]+\\.zip$'))
 """
 
-LAKE_MONTHS_SQL = _LAYER_ROWS + """
+LAKE_MONTHS_SQL = _LAYER_ROWS.format(lines=_RECORDS) + """
 SELECT layer, dataset, data_arquivo, strftime(data_arquivo, '%Y-%m') AS month,
        CAST(count(*) AS BIGINT) AS units
 FROM r WHERE data_arquivo IS NOT NULL AND dataset IS NOT NULL GROUP BY ALL
 """
 
-MONTH_COMPLETENESS_SQL = _LAYER_ROWS + """,
+MONTH_COMPLETENESS_SQL = _LAYER_ROWS.format(lines="") + """,
 f AS (SELECT data_arquivo, bool_or(dataset = 'empresas') AS c, bool_or(dataset = 'socios') AS p
       FROM r WHERE data_arquivo IS NOT NULL AND dataset IS NOT NULL GROUP BY ALL),
 m AS (SELECT CAST(unnest(generate_series(min(data_arquivo), max(data_arquivo), INTERVAL 1 MONTH)) AS DATE)

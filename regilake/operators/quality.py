@@ -60,21 +60,13 @@ def companies_without_partners(companies: DataFrame, partners: DataFrame) -> Dat
 def orphan_partners(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Partner rows the profile drops: null key, or no company that month.
 
-    The distinct orphan keys are found first (partner keys minus company
-    keys, both pre-aggregated), and only then are partner rows selected by a
-    semi-join with that key set, so the largest companies -- which do have a
-    company row -- never reach a skewed join with all their rows.
+    The partner table is read once and joined to the distinct company keys; a
+    null key finds none.
     """
-    company_keys = companies.where(F.col("cnpj").isNotNull()).select(*KEYS).distinct()
-    partner_keys = partners.where(F.col("cnpj").isNotNull()).select(*KEYS).distinct()
-    orphan_keys = partner_keys.join(company_keys, KEYS, "left_anti")
-    cols = ["data_arquivo", "cnpj", "tipo_socio", "nome_socio", "documento_socio",
-            "codigo_qualificacao_socio"]
-    no_company = partners.join(orphan_keys, KEYS, "left_semi").select(
-        *cols, F.lit("no_company").alias("reason")
-    )
-    null_key = partners.where(F.col("cnpj").isNull()).select(*cols, F.lit("null_key").alias("reason"))
-    return null_key.unionByName(no_company)
+    known = companies.where(F.col("cnpj").isNotNull()).select(*KEYS).distinct().withColumn("known", F.lit(True))
+    reason = F.when(F.col("cnpj").isNull(), "null_key").otherwise("no_company")
+    return partners.join(known, KEYS, "left").where("known is null").select(
+        "data_arquivo", *PARTNERS.fields, reason.alias("reason"))
 
 
 def duplicate_company_keys(companies: DataFrame) -> DataFrame:

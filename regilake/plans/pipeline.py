@@ -19,14 +19,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regilake.functions.dates import month_from_path
+from regilake.operators.inventory import months_held
 from regilake.operators.profile import company_profile, multi_month_profile
-from regilake.schemas import BRONZE_LINES, COMPANIES, GOLD_COLUMNS, PARTNERS, DatasetSpec
+from regilake.schemas import BRONZE_LINES, COMPANIES, GOLD, GOLD_COLUMNS, PARTNERS, DatasetSpec
+from regilake.sources.archive_files import archive_file_listing, unpack_archive_files
 from regilake.sources.archives import archive_index, select_archives, unpack_lines
 from regilake.sources.bronze import typed_records
 from regilake.sources.catalog import GOLD_TABLE, preview, register_table
@@ -115,9 +119,24 @@ def run_month(
     if missing:
         raise IncompleteMonthError(f"month {m} has no archives of: {', '.join(missing)}")
 
+    _publish_unpacked(
+        spark, lambda spec: unpack_lines(selected.where(F.col("dataset") == spec.name)), layout, m
+    )
+    register_table(spark, layout.gold, table, relocate=relocate_table)
+    shown = preview(spark.table(table), preview_rows)
+    export_csv(shown, f"{layout.results}/preview/data_arquivo={m}")
+    return _gold_frame(read_month(spark, layout.gold, m))
+
+
+def _publish_unpacked(spark: SparkSession, lines_of: Callable[[DatasetSpec], DataFrame],
+                      layout: LakeLayout, m: dt.date) -> None:
+    """Land, type and profile the unpacked lines of one month.
+
+    Each folder is replaced as a whole, so archives that are now empty leave no
+    old rows.
+    """
     for spec in DATASET_SPECS:
-        # Each folder is replaced as a whole, so archives that are now empty leave no old lines.
-        unpacked = unpack_lines(selected.where(F.col("dataset") == spec.name))
+        unpacked = lines_of(spec)
         folder = f"{layout.bronze}/dataset={spec.name}/data_arquivo={m}"
         unpacked.drop("dataset", "data_arquivo").write.mode("overwrite").parquet(folder)
     bronze = read_snapshots(spark, layout.bronze, BRONZE_LINES).where(F.col("data_arquivo") == F.lit(m))
@@ -129,11 +148,6 @@ def run_month(
     partners = read_month(spark, layout.silver(PARTNERS.name), m)
     write_month(company_profile(companies, partners), layout.gold, m)
 
-    register_table(spark, layout.gold, table, relocate=relocate_table)
-    shown = preview(spark.table(table), preview_rows)
-    export_csv(shown, f"{layout.results}/preview/data_arquivo={m}")
-    return _gold_frame(read_month(spark, layout.gold, m))
-
 
 def publish_month(
     spark: SparkSession,
@@ -161,24 +175,10 @@ def publish_month(
 def lake_month_sets(lake: Lake) -> dict[tuple[str, str], set]:
     """Months held by each (dataset, layer) of the lake, found in one job.
 
-    Silver months come from the ``data_arquivo`` column, bronze months from
-    the landed file paths and archive months from the archive paths; only
-    those columns are read.  The result has one entry per (dataset, layer,
-    month), so it is small however large the lake is.
+    The result has one entry per (dataset, layer, month), so it is small however
+    large the lake is.
     """
-    parts = []
-    for spec in DATASET_SPECS:
-        parts.append(lake.silver(spec).select(
-            F.lit(spec.name).alias("dataset"), F.lit("silver").alias("layer"), "data_arquivo"))
-        parts.append(lake.bronze(spec).select(
-            F.lit(spec.name).alias("dataset"), F.lit("bronze").alias("layer"),
-            month_from_path("arquivo").alias("data_arquivo")))
-    parts.append(archive_index(lake.archives().select("path")).select(
-        "dataset", F.lit("archive").alias("layer"), "data_arquivo"))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    rows = union.where(F.col("dataset").isNotNull() & F.col("data_arquivo").isNotNull()).distinct().collect()
+    rows = months_held(lake).collect()
     out: dict[tuple[str, str], set] = {}
     for r in rows:
         out.setdefault((r.dataset, r.layer), set()).add(r.data_arquivo)
@@ -375,6 +375,47 @@ def backfill(
     return report
 
 
+def archive_files_to_gold(spark: SparkSession, landing: str, out_root: str,
+                          table: str = GOLD_TABLE, relocate_table: bool = False) -> BackfillReport:
+    """Publish every month whose archive files lie anywhere under ``landing``.
+
+    Only paths go through Spark; the members of an archive are unpacked by
+    different tasks, so an archive may have any size.  Months that lack a
+    dataset are skipped and reported.  Running it again changes nothing.
+    """
+    layout = LakeLayout(out_root)
+    index = archive_index(archive_file_listing(spark, landing, recursive=True)).where(
+        "dataset is not null and data_arquivo is not null and page is not null"
+    )
+    datasets: dict[dt.date, set] = {}
+    for r in index.select("data_arquivo", "dataset").distinct().collect():
+        datasets.setdefault(r.data_arquivo, set()).add(r.dataset)
+    report = BackfillReport(layout.gold)
+    for m in sorted(datasets):
+        missing = {s.name for s in DATASET_SPECS} - datasets[m]
+        if missing:
+            report.skipped[m] = f"no archives of: {', '.join(missing)}"
+            log.warning("skipping month %s: %s", m, report.skipped[m])
+            continue
+        month = index.where(F.col("data_arquivo") == F.lit(m))
+        _publish_unpacked(
+            spark, lambda spec: unpack_archive_files(month.where(F.col("dataset") == spec.name)), layout, m
+        )
+        report.computed.append(m)
+    if report.computed:
+        register_table(spark, layout.gold, table, relocate=relocate_table)
+    return report
+
+
+def published_gold(spark: SparkSession, report: BackfillReport) -> DataFrame:
+    """Gold rows of the months that a run computed; none if it computed none."""
+    schema = T.StructType([T.StructField("data_arquivo", T.DateType()), *GOLD])
+    if not report.computed:
+        return spark.createDataFrame([], schema)
+    rows = read_snapshots(spark, report.gold_root, schema)
+    return _gold_frame(rows.where(F.col("data_arquivo").isin(report.computed)))
+
+
 # ---------------------------------------------------------------- lake jobs
 
 
@@ -446,7 +487,6 @@ def rerun_month_job(spark: SparkSession, lake_root: str, month=None, reruns: int
 def export_gold_csv_job(spark: SparkSession, lake_root: str, month=None) -> DataFrame:
     """Export the gold profile of ``month`` (default: latest) as CSV; read it back."""
     from regilake.operators.profile import company_profile_job
-    from regilake.schemas import GOLD
     from regilake.sources.exports import read_csv_export
 
     path = _fresh(spark, "export") + "/results/gold_csv"

@@ -8,7 +8,7 @@ passes only their paths through Spark:
 1. ``list_archive_members`` opens each archive with random access through
    ``pyarrow.fs`` and reads just its central directory, one row per file
    member;
-2. the member rows are hash-partitioned on (path, member), so the members
+2. the member rows are hash-partitioned on (path, position), so the members
    of one archive are unpacked by different tasks;
 3. ``unpack_archive_files`` opens each member on its own and streams its
    lines in bounded chunks, never holding a whole archive or member in
@@ -42,6 +42,7 @@ MEMBERS = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("member", T.StringType()),
+        T.StructField("entry", T.IntegerType()),
         T.StructField("uncompressed_bytes", T.LongType()),
     ]
 )
@@ -60,17 +61,18 @@ def _open_remote(path: str) -> zipfile.ZipFile:
 
 
 def _member_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("path", pa.string()), ("member", pa.string()),
+    schema = pa.schema([("path", pa.string()), ("member", pa.string()), ("entry", pa.int32()),
                         ("uncompressed_bytes", pa.int64())])
     for batch in batches:
-        out = {"path": [], "member": [], "uncompressed_bytes": []}
+        out = {name: [] for name in schema.names}
         for path in batch.column("path").to_pylist():
             with _open_remote(path) as zf:
-                for info in zf.infolist():
+                for entry, info in enumerate(zf.infolist()):
                     if info.is_dir():
                         continue
                     out["path"].append(path)
                     out["member"].append(info.filename)
+                    out["entry"].append(entry)
                     out["uncompressed_bytes"].append(info.file_size)
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
@@ -97,10 +99,11 @@ def _line_batches(batches: Iterable[pa.RecordBatch], batch_lines: int) -> Iterat
 
     for batch in batches:
         cols = batch.to_pydict()
-        for path, member, ds, month, page in zip(cols["path"], cols["member"], cols["dataset"],
-                                                 cols["data_arquivo"], cols["page"]):
+        for path, entry, ds, month, page in zip(cols["path"], cols["entry"], cols["dataset"],
+                                                cols["data_arquivo"], cols["page"]):
             with _open_remote(path) as zf:
-                info = zf.getinfo(member)
+                info = zf.infolist()[entry]
+                member = info.filename
                 pending: list[bytes] = []
                 first = 1
                 for lines in iter_member_lines(zf, info, path):
@@ -120,18 +123,20 @@ def unpack_archive_files(paths: DataFrame, batch_lines: int = BATCH_LINES,
     ``paths`` holds archive paths in a ``path`` column (for example a
     ``binaryFile`` listing with only ``path`` selected, so no bytes are
     loaded).  Members are spread over ``partitions`` tasks (default: the
-    session's shuffle partitions) by hashing (path, member).
+    session's shuffle partitions) by hashing (path, entry).
     """
     members = list_archive_members(archive_index(paths.select("path")).where(
         F.col("dataset").isNotNull() & F.col("data_arquivo").isNotNull() & F.col("page").isNotNull()
     ).select("path"))
-    keyed = archive_index(members).select("path", "member", "dataset", "data_arquivo", "page")
-    spread = keyed.repartition(partitions, "path", "member") if partitions else keyed.repartition("path", "member")
+    keyed = archive_index(members).select("path", "entry", "dataset", "data_arquivo", "page")
+    spread = keyed.repartition(partitions, "path", "entry") if partitions else keyed.repartition("path", "entry")
     return spread.mapInArrow(lambda it: _line_batches(it, batch_lines), BRONZE_LINES)
 
 
-def archive_file_listing(spark: SparkSession, landing_glob: str) -> DataFrame:
-    """Archive paths under a landing glob, without reading their bytes."""
-    return spark.read.format("binaryFile").load(landing_glob).select(
+def archive_file_listing(spark: SparkSession, landing: str, recursive: bool = False) -> DataFrame:
+    """Archive paths under a landing glob, without reading their bytes; with
+    ``recursive``, those of all files at any depth under the folder ``landing``."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
+    return reader.load(landing).select(
         "path", F.col("modificationTime").alias("modification_time"), "length"
     )

@@ -38,6 +38,18 @@ def land_bronze_text(lines: DataFrame, root: str) -> None:
     )
 
 
+def landed_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every file under ``folder``: ``arquivo`` (its path) and ``conteudo``.
+
+    Only a line feed ends a line, also inside quotes, and bytes are not
+    decoded, so large files are split over many tasks.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(folder)
+    return lines.select(
+        F.col("_metadata.file_path").alias("arquivo"), F.col("value").cast("binary").alias("conteudo")
+    )
+
+
 def text_schema(spec: DatasetSpec) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in spec.fields])
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION = "data_arquivo"
@@ -53,6 +53,20 @@ def write_months(
     )
 
 
+def replace_months(df: DataFrame, root: str, months) -> None:
+    """Replace the given months with ``df``, which may hold no row of some of them.
+
+    A dynamic overwrite keeps the old rows of a month that ``df`` lacks, so such
+    months are replaced by an empty folder afterwards.
+    """
+    seen = Observation()
+    rows = [F.count_if(F.col(PARTITION) == F.lit(m)).alias(str(m)) for m in months]
+    write_months(df.observe(seen, *rows) if rows else df, root)
+    for m in months:
+        if not seen.get[str(m)]:
+            write_month(df.limit(0), root, m)
+
+
 def write_month(df: DataFrame, root: str, month) -> None:
     """Replace one month's folder with ``df`` (without its month column)."""
     out = df.drop(PARTITION) if PARTITION in df.columns else df

@@ -60,11 +60,11 @@ def test_partner_tenure(spark, which):
 
 
 def test_ownership_depth_summary(spark, medium_dir):
-    owners = spark.createDataFrame(
-        [("B", "A", 1), ("C", "A", 2), ("C", "X", 1), ("P", None, None), ("Q", None, None)],
-        "cnpj string, ultimate_owner string, depth int")
-    got = {r.depth: r.companies for r in ownership_depth_summary(owners).collect()}
-    assert got == {1: 2, None: 2}
+    links = spark.createDataFrame(
+        [("A", "B"), ("B", "C"), ("X", "C"), ("C", "D"), ("D", "C"), ("P", "Q"), ("Q", "P"), ("A", "A")],
+        "owner_cnpj string, owned_cnpj string")
+    got = {r.depth: r.companies for r in ownership_depth_summary(links).collect()}
+    assert got == {1: 2, 2: 1, None: 2}
     lake_rows = ownership_depth_summary_job(spark, medium_dir).collect()
     assert sum(r.companies for r in lake_rows) > 0
     assert Counter(r.depth for r in lake_rows).most_common(1)[0][1] == 1
