@@ -4,6 +4,8 @@
     python -m regilake backfill --lake L --gold O/gold
     python -m regilake profile --lake L --gold O/gold --month 2025-06
     python -m regilake ingest-files --landing 'L/landing/*/*.zip' --bronze O/bronze
+    python -m regilake csv-files --landing L/cnpjs --silver O/silver
+    python -m regilake archive-files --landing L/landing --out O
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ import json
 
 from pyspark.sql import SparkSession
 
-from regilake.plans.pipeline import backfill, publish_month, run_month
+from regilake.plans.layers import csv_files_to_silver
+from regilake.plans.pipeline import archive_files_to_gold, backfill, publish_month, run_month
 from regilake.sources.catalog import GOLD_TABLE
 from regilake.sources.lake import Lake, latest_month
 
@@ -40,6 +43,15 @@ def main(argv=None) -> None:
     f.add_argument("--landing", required=True, help="glob of the archive files, e.g. ROOT/*/*.zip")
     f.add_argument("--bronze", required=True, help="bronze root (partitioned by dataset and month)")
 
+    c = sub.add_parser("csv-files", help="landed CSV files of both datasets into silver snapshots")
+    c.add_argument("--landing", required=True, help="folder with {dataset}/{yyyy-MM-dd}/ files")
+    c.add_argument("--silver", required=True, help="silver root, one folder per dataset")
+
+    a = sub.add_parser("archive-files", help="every complete month of a folder of archive files to gold")
+    a.add_argument("--landing", required=True, help="folder with the archive files, at any depth")
+    a.add_argument("--out", required=True, help="lake output root (bronze, silver, gold)")
+    a.add_argument("--table", default=GOLD_TABLE)
+
     g = sub.add_parser("profile", help="publish one silver month's gold profile")
     g.add_argument("--lake", required=True)
     g.add_argument("--gold", required=True)
@@ -56,6 +68,15 @@ def main(argv=None) -> None:
         write_months(lines, args.bronze, partition=("dataset", "data_arquivo"))
         print(json.dumps({"bronze": args.bronze}))
         return
+    if args.command == "csv-files":
+        rows = csv_files_to_silver(spark, args.landing, args.silver)
+        print(json.dumps({"silver": args.silver, "rows": rows.count()}))
+        return
+    if args.command == "archive-files":
+        report = archive_files_to_gold(spark, args.landing, args.out, table=args.table)
+        print(json.dumps({"computed": [str(m) for m in report.computed],
+                          "skipped": {str(k): v for k, v in report.skipped.items()}}))
+        return
     lake = Lake(spark, args.lake)
     if args.command == "run-month":
         rows = run_month(spark, lake.archives(), args.out, args.month, table=args.table)

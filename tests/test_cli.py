@@ -31,3 +31,23 @@ def test_ingest_files_command(spark, workdir, capsys):
     main(["ingest-files", "--landing", os.path.join(workdir, "landing", "*", "*.zip"), "--bronze", bronze])
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["bronze"] == bronze
     assert os.path.isdir(os.path.join(bronze, "dataset=socios", "data_arquivo=2025-01-01"))
+
+
+def test_file_commands(spark, workdir, capsys):
+    from test_archives import make_zip
+
+    # Lines made up for the test.
+    company, partner = b'"00000001";"X";2062;49;"1,00";"03"\n', b'"00000001";2;"P";"***000001**";"49"\n'
+    files = {"cnpjs/empresas/2025-01-01/a.csv": company, "cnpjs/socios/2025-01-01/a.csv": partner,
+             "landing/2025-01/Empresas1.zip": make_zip({"A.CSV": company}),
+             "landing/2025-01/Socios1.zip": make_zip({"A.CSV": partner})}
+    for rel, data in files.items():
+        os.makedirs(os.path.dirname(os.path.join(workdir, rel)), exist_ok=True)
+        with open(os.path.join(workdir, rel), "wb") as fh:
+            fh.write(data)
+    main(["csv-files", "--landing", f"{workdir}/cnpjs", "--silver", f"{workdir}/silver"])
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["rows"] == 2
+    main(["archive-files", "--landing", f"{workdir}/landing", "--out", f"{workdir}/out", "--table", "cli_files"])
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert report == {"computed": ["2025-01-01"], "skipped": {}}
+    assert spark.table("cli_files").count() == 1

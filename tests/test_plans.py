@@ -81,3 +81,20 @@ def test_partner_aggregate_spreads_a_hot_company(spark):
     assert re.search(r"hashpartitioning\(data_arquivo#\d+, cnpj#\d+, documento_socio#\d+", text)
     got = {r.cnpj: r.qtde_socios for r in df.collect()}
     assert got == {"00000417": 3000, "00001000": 1}
+
+
+def test_reports_scan_partners_once(spark, medium_dir):
+    from regilake.operators.analytics import hot_key_profile
+    from regilake.operators.quality import orphan_partners
+
+    lake = Lake(spark, medium_dir)
+    for report in (hot_key_profile, orphan_partners):
+        text = plan_text(report(lake.companies(), lake.partners()))
+        assert text.count("socios.parquet") == 1 and text.count("empresas.parquet") == 1
+
+
+def test_completeness_reads_no_line_or_archive_content(spark, medium_dir):
+    from regilake.operators.inventory import month_completeness_job
+
+    text = plan_text(month_completeness_job(spark, medium_dir))
+    assert "arquivo:string" in text and "conteudo" not in text and "content" not in text

@@ -57,3 +57,29 @@ def test_json_lines_keep_accents_empty_strings_and_nulls(spark, workdir):
     assert back[("00000006", "ZETA")].capital_social == ""
     assert back[("00000007", "ETA")].cod_porte is None
     assert len(back) == len(COMPANY_LINES)
+
+
+def test_search_treats_plain_and_accented_names_alike(spark):
+    from regilake.functions.text import normalize_text, normalize_value
+
+    names = ["  A \t\x1c b\n", "CREDITO  VALE", "CR\u00c9DITO\u00a0VALE", "", " ", "\u0130x", None]
+    frame = spark.createDataFrame([(n,) for n in names], "name string")
+    got = [r[0] for r in frame.select(normalize_text("name")).collect()]
+    assert got == [normalize_value(n) for n in names]
+
+
+def test_preview_rows_and_order(spark):
+    from regilake.sources.catalog import preview
+
+    frame = spark.range(100).selectExpr("100 - id as n")
+    assert preview(frame).count() == 40
+    assert [r.n for r in preview(frame, 3, order_by="n").collect()] == [1, 2, 3]
+
+
+def test_capital_text_becomes_a_float(spark):
+    from regilake.plans.layers import normalize_capital
+
+    frame = spark.createDataFrame([("1000,50",), ("1.234,56",), ("x",), (None,)], "capital_social string")
+    out = normalize_capital(frame)
+    assert out.dtypes == [("capital_social", "float")]
+    assert [r[0] for r in out.collect()] == [1000.5, None, None, None]
