@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from regilake.llm.common import text_bytes
 
 GOOD, BAD, SILENT = "+", "-", "."
-#: Texts with fewer words tell a labeller too little.
+#: Shorter texts are measured as if they had this many words, so that a single mark
+#: does not condemn them.
 FEWEST_WORDS = 10
+#: Text without spaces counts as words of this many characters.
+LONG_WORD = 12
 #: The scorer is fitted on at most this many texts, those with the smallest hashes of their ids.
 TRAINING_ROWS = 20_000
 BUCKETS = 1 << 16
@@ -31,31 +34,65 @@ _SYMBOLS = b"#$%&*|=<>{}[]\\^~@_+"
 _CAPITALS = bytes(range(65, 91))
 _SMALL = bytes(range(97, 123))
 _NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
+_OTHERS = bytes(c for c in range(33, 128) if not chr(c).isalpha())
 _SPACE = b" \t\n\r\x0b\x0c"
+#: Bytes that do not begin a character.
+_WITHIN = bytes(range(128, 192))
 _SHAPES = bytes(
     ord("a") if 97 <= c <= 122 or c >= 128 else ord("A") if 65 <= c <= 90 else ord("0") if 48 <= c <= 57 else c
     for c in range(256)
 )
 
 
+class Marks(NamedTuple):
+    """What labellers and scorer count in a UTF-8 text, with the sizes they compare it to."""
+
+    #: Number of words, by length where words are very long.
+    size: int
+    #: Bytes that are not white space.
+    visible: int
+    letters: int
+    symbols: int
+    capitals: int
+    others: int
+    repeats: int
+
+
+def marks(text: bytes, words: list[bytes]) -> Marks:
+    """Counts of a text; short texts get the sizes of one with FEWEST_WORDS words."""
+    visible = len(text.translate(None, _SPACE))
+    capitals = n_of(text, _CAPITALS)
+    least = FEWEST_WORDS * LONG_WORD
+    return Marks(
+        max(len(words), FEWEST_WORDS, (visible - n_of(text, _WITHIN)) // LONG_WORD),
+        max(visible, least),
+        max(capitals + n_of(text, _SMALL), least),
+        n_of(text, _SYMBOLS),
+        capitals,
+        visible - len(text.translate(None, _NO_LETTERS)),
+        sum(map(eq, words, words[1:])),
+    )
+
+
 def votes(text: bytes) -> str:
-    """One vote per labeller on a UTF-8 text: GOOD, BAD or SILENT."""
+    """One vote per labeller on a UTF-8 text: GOOD, BAD or SILENT.
+
+    Only a text without words leaves all of them silent.
+    """
     words = text.split()
     n = len(words)
-    if n < FEWEST_WORDS:
+    if not n:
         return SILENT * 7
-    capitals = n_of(text, _CAPITALS)
-    ascii_letters = capitals + n_of(text, _SMALL)
-    visible = len(text.translate(None, _SPACE))
+    found = marks(text, words)
     signs = [
-        n_of(text, _SYMBOLS) > 0.1 * n,
-        text.count(b"|") > 0.1 * n,
-        len(text.translate(None, _NO_LETTERS)) < 0.85 * visible,
-        capitals > 0.3 * ascii_letters,
-        text.count(b"!") + text.count(b"?") > 0.1 * n,
-        sum(map(eq, words, words[1:])) > 0.1 * n,
+        found.symbols > 0.1 * found.size,
+        text.count(b"|") > 0.1 * found.size,
+        found.others > 0.15 * found.visible,
+        found.capitals > 0.3 * found.letters,
+        text.count(b"!") + text.count(b"?") > 0.1 * found.size,
+        found.repeats > 0.1 * found.size,
     ]
-    distinct = SILENT if n > 1000 else BAD if len(set(words)) < 0.35 * n else GOOD
+    distinct = SILENT if not FEWEST_WORDS <= n <= 1000 else BAD if len(set(words)) < 0.35 * n else GOOD
     return "".join(BAD if bad else GOOD for bad in signs) + distinct
 
 
@@ -88,21 +125,30 @@ def label_model(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:
 
 
 def features(text: bytes) -> dict[int, float]:
-    """Hashed shapes of a text's words with their shares, and the share of repeated words.
+    """Hashed shapes of a text's words with their shares, and the shares of its marks.
 
-    A shape keeps marks and digits but not which letters a word has.
+    A shape keeps marks and digits but not which letters a word has.  The shares of
+    marks also tell something about texts whose shapes no other text has, such as
+    those without spaces.  A number counts as one mark there, however long it is.
     """
     shapes = text.translate(_SHAPES)
     for run in (b"aa", b"AA", b"00"):
         while run in shapes:
             shapes = shapes.replace(run, run[:1])
     words = text.split()
-    found = Counter(shapes.split())
-    found[b" again"] = sum(map(eq, words, words[1:]))
+    counted = marks(text, words)
     shares: dict[int, float] = {}
-    for shape, n in found.items():
+    for shape, n in Counter(shapes.split()).items():
         bucket = zlib.crc32(shape) % BUCKETS
-        shares[bucket] = shares.get(bucket, 0.0) + n / max(1, len(words))
+        shares[bucket] = shares.get(bucket, 0.0) + n / counted.size
+    for name, share in (
+        (b" again", counted.repeats / counted.size),
+        (b" symbols", counted.symbols / counted.size),
+        (b" capitals", counted.capitals / counted.letters),
+        (b" others", n_of(shapes, _OTHERS) / counted.visible),
+    ):
+        bucket = zlib.crc32(name) % BUCKETS
+        shares[bucket] = shares.get(bucket, 0.0) + share
     return shares
 
 
@@ -181,8 +227,8 @@ def quality_scores(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): votes, weak_label, score and keep.
 
     Score is the probability that the text is of good quality; texts of at least
-    one half are kept.  Texts with fewer than FEWEST_WORDS words, null and empty
-    ones among them, give the labellers nothing to judge and are kept.
+    one half are kept.  Null texts and those without words leave nothing to judge
+    and are kept.
     """
     labels, scorer = train(docs)
     model = docs.sparkSession.sparkContext.broadcast((labels, scorer))

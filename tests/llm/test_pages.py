@@ -71,6 +71,30 @@ def test_quality_agrees_with_labels(spark, medium_dir):
     assert sum(poor) <= 0.1 * len(poor)
 
 
+def test_short_texts_are_judged(spark, medium_dir):
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    short = docs.filter("size(split(trim(text), '\\\\s+')) < 10").join(labels, "doc_id").select("doc_id", "quality")
+    rows = document_quality(spark, medium_dir).join(short, "doc_id").collect()
+    assert {r.quality for r in rows} == {0, 1}
+    assert all(r.keep == (r.quality == 1) for r in rows)
+
+
+def test_texts_without_spaces_are_judged(spark, medium_dir):
+    # Made up for the test: encoded bytes, packed code, Chinese prose, a table row and a greeting.
+    texts = [
+        (-1, base64.b64encode(b"".join(hashlib.sha256(bytes([k])).digest() for k in range(90))).decode(), False),
+        (-2, "f=(a,b)=>{c[a]={x:1,y:[2,3]};d|=b&&a?{e:$}:{};};" * 40, False),
+        (-3, "今天天气很好，我们去公园散步。孩子们在草地上玩耍。" * 20, True),
+        (-4, "Home | About | Contact |", False),
+        (-5, "Hello, world!", True),
+    ]
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text")
+    docs = docs.union(spark.createDataFrame([t[:2] for t in texts], "doc_id bigint, text string"))
+    got = {r.doc_id: r.keep for r in quality_scores(docs).filter("doc_id < 0").collect()}
+    assert got == {doc_id: keep for doc_id, _, keep in texts}
+
+
 def test_quality_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "a b")], "doc_id bigint, text string")
     assert all(r.keep for r in quality_scores(docs).collect())
