@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -33,11 +34,19 @@ class WordEncoder(dict):
     a text's ids are then those of its words in order.  Closing marks after a
     letter or digit are a word of their own to such a tokenizer, so the word
     without them is looked up first.
+
+    Special tokens written out in a text are one id each, as the tokenizer has it.
+    They are found before lower-casing, so other spellings are ordinary text.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._special = {t.content.encode(): n.to_bytes(4, "little") for n, t in added.items() if t.special}
+        longest_first = sorted(self._special, key=len, reverse=True)
+        self._cut = re.compile(b"(" + b"|".join(map(re.escape, longest_first)) + b")").split if self._special else None
+        # Words are lower-cased by now and hold none.
         self._tokenizer.encode_special_tokens = True
         self._before: dict[bytes, bytes] = {}
 
@@ -67,8 +76,12 @@ class WordEncoder(dict):
 
     def encode(self, text: bytes, end_id: int = END_ID) -> np.ndarray:
         """All ids of a UTF-8 text, then ``end_id``."""
-        ids = b"".join([self[word] for word in split_tokens(text)])
-        return np.frombuffer(ids + end_id.to_bytes(4, "little"), "<u4")
+        parts = self._cut(text) if self._cut else [text]
+        ids = [self[word] for word in split_tokens(parts[0])]
+        for special, part in zip(parts[1::2], parts[2::2]):
+            ids.append(self._special[special])
+            ids += [self[word] for word in split_tokens(part)]
+        return np.frombuffer(b"".join(ids) + end_id.to_bytes(4, "little"), "<u4")
 
 
 @lru_cache(maxsize=1)

@@ -14,6 +14,8 @@ from regilake.llm.token_ids import tokenizer_definition
 from regilake.llm.token_matrix import best_fit_decreasing, token_matrix
 
 TEXTS = [None, "", "It's a test... isn't it?!", "ÉCOLE Σίσυφος ΟΔΟΣ é  x", "42 km (26 mi)", "a " * 150, "b c " * 60, "a " * 150]
+# Made up for the test: special tokens written out in a text, alone, inside words and in capitals.
+TEXTS += ["<|startoftext|>One.<|endoftext|>two <|endoftext|> <|ENDOFTEXT|> <|start<|endoftext|>oftext|>, É<|endoftext|>"]
 DOCS = "doc_id bigint, text string, length string"
 
 
