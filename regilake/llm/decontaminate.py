@@ -193,6 +193,7 @@ def benchmark_passages(
     digits.  Null or empty texts have no words; without items nothing is hit.
     Items that share an id count as one.  Items beyond ``automaton_bytes`` are
     searched group by group, each in a pass of its own, and the spans are joined.
+    Rows with a null id or one that others have too stay rows of their own.
     """
     items = items.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
@@ -201,18 +202,24 @@ def benchmark_passages(
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     groups = max(1, -(-size // automaton_bytes))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_bytes("text").alias("text"))
+    if groups > 1:
+        # Written, so that every pass sees the same keys.
+        keyed = written(texts.withColumn("key", F.monotonically_increasing_id()), "keyed-texts")
+        texts = keyed.select(F.col("key").alias("id"), "text")
     found = []
     for k in range(groups):
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(groups)) == k)
         rows = [(r.item, split_words(bytes(r.text))) for r in part.toLocalIterator()]
         found.append(_search(texts, PassageAutomaton(rows, window)))
-    if groups > 1:
-        found = [_merged([written(x, "passages") for x in found])]
-    return found[0].withColumnRenamed("id", "doc_id")
+    if groups == 1:
+        return found[0].withColumnRenamed("id", "doc_id")
+    merged = _merged([written(x, "passages") for x in found]).withColumnRenamed("id", "key")
+    ids = keyed.select("key", F.col("id").alias("doc_id"))
+    return ids.join(merged, "key").select("doc_id", "n_words", "spans", "items")
 
 
 def _merged(parts: list[DataFrame]) -> DataFrame:
-    """One row per document from the rows of all groups of items."""
+    """One row per id from the rows of all groups of items; ids are unique."""
     rows = parts[0].withColumn("part", F.lit(0))
     for k, part in enumerate(parts[1:], 1):
         rows = rows.unionByName(part.filter("size(items) > 0").withColumn("part", F.lit(k)))

@@ -57,6 +57,21 @@ def test_hits_equal_a_plain_search(spark, texts, automaton_bytes):
         assert row.contaminated == (0 < len(words) <= 20 * len(hit))
 
 
+@pytest.mark.parametrize("automaton_bytes", [1 << 20, 20])
+def test_rows_that_share_an_id_stay_apart(spark, automaton_bytes):
+    docs = [(1, "x red fox"), (1, "blue whale"), (1, "blue whale"), (None, "green"), (None, "a green frog")]
+    items = [(1, "red fox"), (2, "blue whale"), (3, "green frog"), (4, "old owl")]
+    found = benchmark_passages(
+        spark.createDataFrame(docs, "doc_id bigint, text string"),
+        spark.createDataFrame(items, "item_id bigint, text string"),
+        automaton_bytes=automaton_bytes,
+    )
+    got = [(r.doc_id, r.n_words, [tuple(s) for s in r.spans], r["items"]) for r in found.collect()]
+    want = [(1, 3, [(1, 3)], ["1"]), (1, 2, [(0, 2)], ["2"]), (1, 2, [(0, 2)], ["2"])]
+    want += [(None, 1, [], []), (None, 3, [(1, 3)], ["3"])]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def test_long_spans_are_cut(spark):
     item = " ".join(f"q{k}" for k in range(14))
     docs = spark.createDataFrame([(1, f"Keep, {item}; this."), (2, None)], "doc_id bigint, text string")
