@@ -1,8 +1,7 @@
-"""Join of texts whose word n-grams overlap, through a MinHash LSH forest.
+"""Join of texts whose word n-grams overlap, through banded MinHash signatures.
 
-Every text gets a signature for each of several trees.  Sorted signatures form a
-prefix trie: texts that share a prefix lie next to each other.  Prefixes start at
-full length and are shortened until similar texts meet in some tree with the
+Every text gets a short signature for each of several trees.  Its length is the
+same for all texts: the longest at which similar texts meet in some tree with the
 wanted probability.  Texts that meet are then compared exactly.
 """
 
