@@ -25,8 +25,8 @@ from regilake.functions.rules import (
 from regilake.schemas import COMPANIES, PARTNERS
 from regilake.sources.bronze import dataset_from_path, split_lines, with_month
 from regilake.functions.parsing import decode_line, is_blank_line
-from regilake.sources.lake import Lake
-from regilake.sources.snapshots import read_snapshots, write_months
+from regilake.sources.lake import Lake, months_of
+from regilake.sources.snapshots import read_snapshots, replace_months
 from regilake.sources.storage import fresh_folder
 
 #: Columns of the quarantine folder, which has no files while all lines are sound.
@@ -261,8 +261,9 @@ def orphan_partners_job(spark: SparkSession, lake_root: str, out_root: str | Non
     """Write the orphan partner rows to a quarantine folder by month; read them back."""
     lake = Lake(spark, lake_root)
     out_root = out_root or fresh_folder(spark, "quarantine") + "/orphan_partners"
-    orphans = orphan_partners(lake.companies(), lake.partners())
-    write_months(orphans, out_root)
+    partners = lake.partners()
+    orphans = orphan_partners(lake.companies(), partners)
+    replace_months(orphans, out_root, months_of(partners))
     return read_snapshots(spark, out_root, orphans.schema).select(
         "data_arquivo", "cnpj", "tipo_socio", "nome_socio", "documento_socio",
         "codigo_qualificacao_socio", "reason")

@@ -19,7 +19,7 @@ from regilake.sources.bronze import text_records, typed_records, with_month
 from regilake.sources.csv_files import landed_file_lines
 from regilake.sources.exports import export_json_lines, read_json_lines
 from regilake.sources.lake import Lake, months_of
-from regilake.sources.snapshots import read_snapshots, replace_months, write_months
+from regilake.sources.snapshots import read_snapshots, replace_months
 from regilake.sources.storage import fresh_folder
 
 
@@ -29,8 +29,12 @@ def normalize_capital(companies: DataFrame) -> DataFrame:
 
 
 def lines_to_silver(lines: DataFrame, spec: DatasetSpec, silver_root: str) -> None:
-    """Type landed lines of ``spec`` and write them as silver snapshots."""
-    write_months(typed_records(lines, spec), silver_root)
+    """Type landed lines of ``spec`` and write them as silver snapshots.
+
+    Every month of the lines is replaced, also one that now has only blank lines.
+    """
+    lines = with_month(lines)
+    replace_months(typed_records(lines, spec), silver_root, months_of(lines))
 
 
 def lines_to_json(lines: DataFrame, spec: DatasetSpec, path: str) -> None:

@@ -32,15 +32,16 @@ from regilake.operators.profile import company_profile, multi_month_profile
 from regilake.schemas import BRONZE_LINES, COMPANIES, GOLD, GOLD_COLUMNS, PARTNERS, DatasetSpec
 from regilake.sources.archive_files import archive_file_listing, unpack_archive_files
 from regilake.sources.archives import archive_index, select_archives, unpack_lines
-from regilake.sources.bronze import typed_records
+from regilake.sources.bronze import typed_records, with_month
 from regilake.sources.catalog import GOLD_TABLE, preview, register_table
 from regilake.sources.exports import export_csv
+from regilake.sources.jobs import ingest
 from regilake.sources.lake import Lake, months_of
 from regilake.sources.snapshots import (
     read_month,
     read_snapshots,
+    replace_months,
     write_month,
-    write_months,
 )
 from regilake.sources.storage import fresh_folder
 
@@ -270,43 +271,37 @@ def _record_published(spark: SparkSession, gold_root: str, months: list) -> None
     )
 
 
-def _silver_for(spark: SparkSession, sources: MonthSources, spec: DatasetSpec, months: list,
-                staging_root: str) -> DataFrame:
-    """Records of ``months`` read from silver: given silver months as they
-    are, other months typed once into ``staging_root`` (replacing only those
-    months).
+def prepared_records(spark: SparkSession, sources: MonthSources, months: list, staging_root: str) -> dict[str, DataFrame]:
+    """Records of ``months`` by dataset: silver months as they are, others typed
+    into ``staging_root`` first.
 
-    Archive months are first landed as bronze lines under the staging root,
-    so that typing and writing read the landed files in parallel even when
-    one archive holds most of a month (an archive is unpacked by one task).
+    However many months there are, archives are unpacked in one pass, into bronze
+    lines that are then read in parallel, and each line is typed once.  Months
+    staged before are replaced whole.
     """
-    layers = sources.layers[spec.name]
-    given = [m for m in months if m in set(layers["silver"])]
-    from_bronze = [m for m in months if m in set(layers["bronze"])]
-    from_archives = [m for m in months if m in set(layers["archive"])]
-    cols = list(spec.fields) + ["data_arquivo"]
-    out = sources.lake.silver(spec).select(*cols).where(F.col("data_arquivo").isin(given))
-    if not (from_bronze or from_archives):
-        return out
-    parts = []
-    if from_bronze:
-        parts.append(sources.records(spec, from_bronze))
-    if from_archives:
-        bronze_root = f"{staging_root}/bronze"
-        selected = select_archives(sources.lake.archives(), datasets=[spec.name],
-                                   months=from_archives, with_content=True)
-        write_months(unpack_lines(selected), bronze_root, partition=("dataset", "data_arquivo"))
-        landed = read_snapshots(spark, bronze_root).where(
-            (F.col("dataset") == spec.name) & F.col("data_arquivo").isin(from_archives)
+    wanted, bronze_root = set(months), f"{staging_root}/bronze"
+    zipped = sorted({m for s in DATASET_SPECS for m in sources.layers[s.name]["archive"]} & wanted)
+    if zipped:
+        ingest(sources.lake.archives(), bronze_root, months=zipped)
+    prepared = {}
+    for spec in DATASET_SPECS:
+        given, from_bronze, from_archives = (
+            sorted(wanted & set(sources.layers[spec.name][layer])) for layer in ("silver", "bronze", "archive")
         )
-        parts.append(typed_records(landed, spec).select(*cols))
-    derived = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    target = f"{staging_root}/{spec.name}"
-    write_months(derived, target)
-    staged = read_snapshots(spark, target).select(*cols).where(
-        F.col("data_arquivo").isin(from_bronze + from_archives)
-    )
-    return out.unionByName(staged)
+        columns, month = [*spec.fields, "data_arquivo"], F.col("data_arquivo")
+        records = sources.lake.silver(spec).select(*columns).where(month.isin(given))
+        if from_bronze or from_archives:
+            lines = with_month(sources.lake.bronze(spec)).where(month.isin(from_bronze)).select("data_arquivo", "conteudo")
+            if from_archives:
+                landed = read_snapshots(spark, bronze_root, BRONZE_LINES)
+                landed = landed.where((F.col("dataset") == spec.name) & month.isin(from_archives))
+                lines = lines.unionByName(landed.select("data_arquivo", "conteudo"))
+            target = f"{staging_root}/{spec.name}"
+            replace_months(typed_records(lines, spec), target, from_bronze + from_archives)
+            staged = read_snapshots(spark, target, spec.silver_schema).select(*columns)
+            records = records.unionByName(staged.where(month.isin(from_bronze + from_archives)))
+        prepared[spec.name] = records
+    return prepared
 
 
 def backfill(
@@ -358,15 +353,15 @@ def backfill(
     staging_root = staging_root or f"{gold_root}/_silver"
 
     jobs = 0
+    first = todo if max_jobs is None else todo[: max_jobs * months_per_job]
+    records = prepared_records(spark, sources, first, staging_root) if first else {}
     for i in range(0, len(todo), months_per_job):
         if max_jobs is not None and jobs >= max_jobs:
             report.remaining = todo[i:]
             break
         batch = todo[i : i + months_per_job]
-        c = _silver_for(spark, sources, COMPANIES, batch, staging_root)
-        p = _silver_for(spark, sources, PARTNERS, batch, staging_root)
-        write_months(multi_month_profile(c, p, check=False), gold_root,
-                     gather=True)
+        c, p = (records[s.name].where(F.col("data_arquivo").isin(batch)) for s in DATASET_SPECS)
+        replace_months(multi_month_profile(c, p, check=False), gold_root, batch, gather=True)
         _record_published(spark, gold_root, batch)
         report.computed += batch
         jobs += 1

@@ -12,6 +12,9 @@ the months they are given:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,18 +56,28 @@ def write_months(
     )
 
 
-def replace_months(df: DataFrame, root: str, months) -> None:
+def replace_months(df: DataFrame, root: str, months, gather: bool = False) -> None:
     """Replace the given months with ``df``, which may hold no row of some of them.
 
     A dynamic overwrite keeps the old rows of a month that ``df`` lacks, so such
     months are replaced by an empty folder afterwards.
     """
+    replace_partitions(df, root, (PARTITION,), [(m,) for m in months], gather)
+
+
+def replace_partitions(df: DataFrame, root: str, keys: Sequence[str], values: Sequence[tuple],
+                       gather: bool = False) -> None:
+    """Replace the partitions of these ``values`` of ``keys``; see ``replace_months``."""
     seen = Observation()
-    rows = [F.count_if(F.col(PARTITION) == F.lit(m)).alias(str(m)) for m in months]
-    write_months(df.observe(seen, *rows) if rows else df, root)
-    for m in months:
-        if not seen.get[str(m)]:
-            write_month(df.limit(0), root, m)
+    folders = {"/".join(f"{k}={v}" for k, v in zip(keys, value)): value for value in values}
+    rows = [
+        F.count_if(reduce(and_, [F.col(k) == F.lit(v) for k, v in zip(keys, value)])).alias(folder)
+        for folder, value in folders.items()
+    ]
+    write_months(df.observe(seen, *rows) if rows else df, root, partition=tuple(keys), gather=gather)
+    for folder in folders:
+        if not seen.get[folder]:
+            df.limit(0).drop(*keys).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{folder}")
 
 
 def write_month(df: DataFrame, root: str, month) -> None:
