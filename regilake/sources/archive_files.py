@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import zipfile
 from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -35,7 +36,7 @@ from regilake.sources.archives import (
     BATCH_LINES,
     ArchiveError,
     archive_index,
-    iter_member_lines,
+    member_batches,
 )
 
 MEMBERS = T.StructType(
@@ -48,16 +49,28 @@ MEMBERS = T.StructType(
 )
 
 
-def _open_remote(path: str) -> zipfile.ZipFile:
+def open_location(path: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path within it.
+
+    Spark lists paths unescaped, so spaces, accents and percent signs are escaped here.
+    """
     uri = path
     for prefix in ("s3a://", "s3n://"):
         if uri.startswith(prefix):
             uri = "s3://" + uri[len(prefix):]
+    return pafs.FileSystem.from_uri(quote(uri, safe="/:@") if ":" in uri else uri)
+
+
+def open_archive(fs: pafs.FileSystem, inner: str) -> zipfile.ZipFile:
+    """An archive opened with random access; an error that names it if it cannot be read."""
     try:
-        fs, inner = pafs.FileSystem.from_uri(uri)
         return zipfile.ZipFile(fs.open_input_file(inner))
     except (zipfile.BadZipFile, OSError, ValueError, EOFError) as exc:
-        raise ArchiveError(f"cannot read archive {path}: {exc}") from exc
+        raise ArchiveError(f"cannot read archive {inner}: {exc}") from exc
+
+
+def _open_remote(path: str) -> zipfile.ZipFile:
+    return open_archive(*open_location(path))
 
 
 def _member_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,36 +97,11 @@ def list_archive_members(paths: DataFrame) -> DataFrame:
 
 
 def _line_batches(batches: Iterable[pa.RecordBatch], batch_lines: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("dataset", pa.string()), ("data_arquivo", pa.date32()), ("page", pa.int32()),
-                        ("member", pa.string()), ("linha", pa.int64()), ("conteudo", pa.binary())])
-
-    def emit(key, member, first, lines):
-        n = len(lines)
-        ds, month, page = key
-        return pa.RecordBatch.from_arrays(
-            [pa.array([ds] * n, pa.string()), pa.array([month] * n, pa.date32()),
-             pa.array([page] * n, pa.int32()), pa.array([member] * n, pa.string()),
-             pa.array(range(first, first + n), pa.int64()), pa.array(lines, pa.binary())],
-            schema=schema,
-        )
-
     for batch in batches:
-        cols = batch.to_pydict()
-        for path, entry, ds, month, page in zip(cols["path"], cols["entry"], cols["dataset"],
-                                                cols["data_arquivo"], cols["page"]):
-            with _open_remote(path) as zf:
-                info = zf.infolist()[entry]
-                member = info.filename
-                pending: list[bytes] = []
-                first = 1
-                for lines in iter_member_lines(zf, info, path):
-                    pending.extend(lines)
-                    while len(pending) >= batch_lines:
-                        yield emit((ds, month, page), member, first, pending[:batch_lines])
-                        first += batch_lines
-                        pending = pending[batch_lines:]
-                if pending:
-                    yield emit((ds, month, page), member, first, pending)
+        for row in batch.to_pylist():
+            with _open_remote(row["path"]) as zf:
+                key = (row["dataset"], row["data_arquivo"], row["page"])
+                yield from member_batches(zf, zf.infolist()[row["entry"]], row["path"], key, batch_lines)
 
 
 def unpack_archive_files(paths: DataFrame, batch_lines: int = BATCH_LINES,

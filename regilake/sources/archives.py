@@ -128,54 +128,38 @@ def iter_member_lines(zf: zipfile.ZipFile, info: zipfile.ZipInfo, path: str,
         yield [rest]
 
 
-def _unpack_batches(batches: Iterable[pa.RecordBatch], batch_lines: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        [
-            ("dataset", pa.string()),
-            ("data_arquivo", pa.date32()),
-            ("page", pa.int32()),
-            ("member", pa.string()),
-            ("linha", pa.int64()),
-            ("conteudo", pa.binary()),
-        ]
-    )
+def member_batches(zf: zipfile.ZipFile, info: zipfile.ZipInfo, path: str, key: tuple,
+                   batch_lines: int = BATCH_LINES) -> Iterator[pa.RecordBatch]:
+    """Bronze lines of one member as Arrow batches; ``key`` is its archive's dataset, month and page."""
+    fields = [("dataset", pa.string()), ("data_arquivo", pa.date32()), ("page", pa.int32()),
+              ("member", pa.string()), ("linha", pa.int64()), ("conteudo", pa.binary())]
 
-    def emit(key, member, first, lines):
+    def batch(first: int, lines: list[bytes]) -> pa.RecordBatch:
         n = len(lines)
-        ds, month, page = key
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array([ds] * n, pa.string()),
-                pa.array([month] * n, pa.date32()),
-                pa.array([page] * n, pa.int32()),
-                pa.array([member] * n, pa.string()),
-                pa.array(range(first, first + n), pa.int64()),
-                pa.array(lines, pa.binary()),
-            ],
-            schema=schema,
-        )
+        columns = [*([value] * n for value in (*key, info.filename)), range(first, first + n), lines]
+        arrays = [pa.array(values, kind) for values, (_, kind) in zip(columns, fields)]
+        return pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
+
+    pending: list[bytes] = []
+    first = 1
+    for lines in iter_member_lines(zf, info, path):
+        pending.extend(lines)
+        while len(pending) >= batch_lines:
+            yield batch(first, pending[:batch_lines])
+            first += batch_lines
+            pending = pending[batch_lines:]
+    if pending:
+        yield batch(first, pending)
 
+
+def _unpack_batches(batches: Iterable[pa.RecordBatch], batch_lines: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths, contents = batch.column("path"), batch.column("content")
-        datasets, months, pages = batch.column("dataset"), batch.column("data_arquivo"), batch.column("page")
-        for i in range(batch.num_rows):
-            # One archive's bytes are copied into Python at a time.
-            path = paths[i].as_py()
-            zf = _open(path, contents[i].as_py())
-            key = (datasets[i].as_py(), months[i].as_py(), pages[i].as_py())
+        # One archive's bytes are copied into Python at a time.
+        for path, content, *key in zip(*[batch.column(c) for c in ("path", "content", "dataset", "data_arquivo", "page")]):
+            zf = _open(path.as_py(), content.as_py())
             for info in zf.infolist():
-                if info.is_dir():
-                    continue
-                pending: list[bytes] = []
-                first = 1
-                for lines in iter_member_lines(zf, info, path):
-                    pending.extend(lines)
-                    while len(pending) >= batch_lines:
-                        yield emit(key, info.filename, first, pending[:batch_lines])
-                        first += batch_lines
-                        pending = pending[batch_lines:]
-                if pending:
-                    yield emit(key, info.filename, first, pending)
+                if not info.is_dir():
+                    yield from member_batches(zf, info, path.as_py(), tuple(k.as_py() for k in key), batch_lines)
 
 
 def _dealt(archives: DataFrame) -> DataFrame:
