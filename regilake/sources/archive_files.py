@@ -36,6 +36,7 @@ from regilake.sources.archives import (
     BATCH_LINES,
     ArchiveError,
     archive_index,
+    dealt_out,
     member_batches,
 )
 
@@ -93,7 +94,7 @@ def _member_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def list_archive_members(paths: DataFrame) -> DataFrame:
     """File members of every archive in ``paths`` (a ``path`` column), read
     from the central directories only."""
-    return paths.select("path").mapInArrow(_member_batches, MEMBERS)
+    return dealt_out(paths.select("path"), "path").mapInArrow(_member_batches, MEMBERS)
 
 
 def _line_batches(batches: Iterable[pa.RecordBatch], batch_lines: int) -> Iterator[pa.RecordBatch]:
@@ -117,7 +118,7 @@ def unpack_archive_files(paths: DataFrame, batch_lines: int = BATCH_LINES,
         F.col("dataset").isNotNull() & F.col("data_arquivo").isNotNull() & F.col("page").isNotNull()
     ).select("path"))
     keyed = archive_index(members).select("path", "entry", "dataset", "data_arquivo", "page")
-    spread = keyed.repartition(partitions, "path", "entry") if partitions else keyed.repartition("path", "entry")
+    spread = keyed.repartition(partitions, "path", "entry") if partitions else dealt_out(keyed, "path", "entry")
     return spread.mapInArrow(lambda it: _line_batches(it, batch_lines), BRONZE_LINES)
 
 

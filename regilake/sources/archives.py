@@ -162,10 +162,14 @@ def _unpack_batches(batches: Iterable[pa.RecordBatch], batch_lines: int) -> Iter
                     yield from member_batches(zf, info, path.as_py(), tuple(k.as_py() for k in key), batch_lines)
 
 
-def _dealt(archives: DataFrame) -> DataFrame:
-    """Archives dealt out by path, as a table may hold many of them in one row group."""
-    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return archives.repartition(tasks, "path")
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows spread over the session's shuffle partitions by ``keys``.
+
+    The rows may be small while the work behind each is large, so their number of
+    tasks is fixed: adaptive execution would merge them by their size.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys)
 
 
 def unpack_lines(selected: DataFrame, batch_lines: int = BATCH_LINES) -> DataFrame:
@@ -177,7 +181,7 @@ def unpack_lines(selected: DataFrame, batch_lines: int = BATCH_LINES) -> DataFra
     are not decoded and no line is dropped.  An unreadable archive fails the
     job with an error naming its path.
     """
-    src = _dealt(selected.select("path", "content", "dataset", "data_arquivo", "page"))
+    src = dealt_out(selected.select("path", "content", "dataset", "data_arquivo", "page"), "path")
     return src.mapInArrow(lambda it: _unpack_batches(it, batch_lines), BRONZE_LINES)
 
 
@@ -213,7 +217,7 @@ def _list_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def archive_members(archives: DataFrame) -> DataFrame:
     """Every entry of every archive, directories included, with its size and
     physical line count (0 for directories)."""
-    return _dealt(archives.select("path", "content")).mapInArrow(_list_batches, MEMBER_LISTING)
+    return dealt_out(archives.select("path", "content"), "path").mapInArrow(_list_batches, MEMBER_LISTING)
 
 
 def late_archives(archives: DataFrame) -> DataFrame:
