@@ -117,6 +117,17 @@ def profile_rows(
     never counts.
     """
     summary = partner_summary(partners, keys, foreign_code)
+    return summarized_rows(companies, summary, keys, target_size, min_partners)
+
+
+def summarized_rows(
+    companies: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str] = KEYS,
+    target_size: str = TARGET_SIZE_CODE,
+    min_partners: int = MIN_TARGET_PARTNERS,
+) -> DataFrame:
+    """Every company row with the profile that follows from its ``partner_summary`` row."""
     joined = companies.join(summary, on=list(keys), how="left")
     count = F.coalesce(F.col("qtde_socios"), F.lit(0).cast("bigint"))
     return joined.select(
