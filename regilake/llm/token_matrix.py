@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from regilake.llm.common import text_bytes
-from regilake.llm.token_ids import tokenizer_definition, word_encoder
+from regilake.llm.token_ids import END_ID, tokenizer_definition, word_encoder
 
 ROW_TOKENS = 4096
 #: Ids that a task gathers before it packs them: 16 MB of memory.
@@ -81,6 +82,12 @@ _ROW = pa.schema(
 )
 
 
+def id_type(tokenizer: str) -> str:
+    """16 bits where all ids of the tokenizer fit, else 32."""
+    largest = max([END_ID, *Tokenizer.from_str(tokenizer).get_vocab(with_added_tokens=True).values()])
+    return "<u2" if largest < 1 << 16 else "<u4"
+
+
 def token_matrix(
     docs: DataFrame,
     tokenizer: str,
@@ -90,13 +97,17 @@ def token_matrix(
 ) -> DataFrame:
     """Rows of ``row_tokens`` ids that hold every token of ``docs`` (doc_id, text) once.
 
-    ``row_tokens`` may be up to 65,536 and so may the tokenizer's ids.  Columns:
-    row_id; doc_ids and starts, the document of each segment and the number of
+    ``row_tokens`` may be up to 65,536.  Columns: row_id; doc_ids and starts, the document of each segment and the number of
     its ids that went before; cu_lengths, from 0 to the number of ids used; ids
-    and positions as little-endian unsigned 16-bit numbers, positions counting
-    from 0 in each segment.  Ids after the last segment are ``pad_id`` at
+    as little-endian unsigned numbers of ``id_type(tokenizer)``; positions as such
+    numbers of 16 bits, counting from 0 in each segment.  Ids after the last segment are ``pad_id`` at
     position 0.  A null or empty text has the end id alone.
     """
+    if row_tokens > 1 << 16:
+        raise ValueError(f"positions in rows of {row_tokens} tokens do not fit 16 bits")
+    kind = id_type(tokenizer)
+    if not 0 <= pad_id <= np.iinfo(kind).max:
+        raise ValueError(f"pad_id {pad_id} does not fit the ids' type {kind}")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +120,7 @@ def token_matrix(
             for members in best_fit_decreasing([len(x[2]) for x in pool], row_tokens):
                 parts = [pool[k] for k in members]
                 ends = np.cumsum([0, *(len(x[2]) for x in parts)])
-                ids = np.full(row_tokens, pad_id, "<u2")
+                ids = np.full(row_tokens, pad_id, kind)
                 positions = np.zeros(row_tokens, "<u2")
                 ids[: ends[-1]] = np.concatenate([x[2] for x in parts])
                 positions[: ends[-1]] = np.concatenate([count[: len(x[2])] for x in parts])
@@ -125,7 +136,7 @@ def token_matrix(
         pool, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()).astype("<u2")
+                ids = encoder.encode(text.as_py()).astype(kind)
                 for start in range(0, len(ids), row_tokens):
                     pool.append((doc_id, start, ids[start : start + row_tokens]))
                 held += len(ids)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from regilake.llm.slack_packing import fillings, fullest, pack_documents
 from regilake.llm.token_ids import tokenizer_definition
-from regilake.llm.token_matrix import best_fit_decreasing, token_matrix
+from regilake.llm.token_matrix import best_fit_decreasing, id_type, token_matrix
 
 TEXTS = [None, "", "It's a test... isn't it?!", "ÉCOLE Σίσυφος ΟΔΟΣ é  x", "42 km (26 mi)", "a " * 150, "b c " * 60, "a " * 150]
 # Made up for the test: special tokens written out in a text, alone, inside words and in capitals.
@@ -93,3 +95,18 @@ def test_matrix_gives_the_ids_back(spark):
             found[doc_id][start] = ids[a:b].tolist()
             assert positions[a:b].tolist() == list(range(b - a))
     assert {d: sum((x[k] for k in sorted(x)), []) for d, x in found.items()} == _ids()
+
+
+def test_ids_above_16_bits_stay_whole(spark):
+    made_up = json.loads(tokenizer_definition())
+    word = made_up["model"]["vocab"]
+    first = next(w for w, n in word.items() if n == 320)
+    word[first] = 70_000
+    definition = json.dumps(made_up)
+    assert (id_type(tokenizer_definition()), id_type(definition)) == ("<u2", "<u4")
+    docs = spark.createDataFrame([(0, first.replace("</w>", ""))], "doc_id bigint, text string")
+    row = token_matrix(docs, definition, row_tokens=8, pad_id=69_999).first()
+    assert np.frombuffer(row.ids, "<u4").tolist() == [70_000, 1] + [69_999] * 6
+    for wrong in ({"row_tokens": 70_000}, {"pad_id": 70_000}):
+        with pytest.raises(ValueError):
+            token_matrix(docs, tokenizer_definition(), **wrong)
