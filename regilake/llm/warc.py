@@ -11,16 +11,21 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regilake.llm.common import text_bytes
 from regilake.operators.totals import with_group_totals
+from regilake.sources.archive_files import open_location
+from regilake.sources.archives import dealt_out
 from regilake.sources.storage import fresh_folder
 
 BREAK = "\r\n"
-#: Archives are read file by file, so this bounds what a reader holds at once.
-RECORDS_PER_FILE = 5000
+#: A new archive file is begun after this many compressed bytes.
+FILE_BYTES = 256 << 20
+#: Readers pass records on in groups of about this many bytes.
+GROUP_BYTES = 32 << 20
 _HEX32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -55,7 +60,9 @@ def warc_record(first_id: Column) -> Column:
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), _page_urn(F.col("_page"))),
         F.concat(F.lit("WARC-Target-URI: "), url),
-        F.date_format(F.current_timestamp(), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.date_format(
+            F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"
+        ),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("_digest")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _page_urn(first_id))),
         F.when(revisit, F.lit(f"WARC-Profile: {_IDENTICAL}")),
@@ -63,12 +70,16 @@ def warc_record(first_id: Column) -> Column:
         F.concat(F.lit("Content-Length: "), F.octet_length(block)),
         F.lit(""),
         block,
-        F.lit(""),
+        F.lit(BREAK),
     )
 
 
-def write_archives(pages: DataFrame, path: str, smallest: int = 0) -> None:
-    """Write ``pages`` (page_id, url, html) as gzipped WARC files in a new folder ``path``.
+def write_archives(pages: DataFrame, path: str, smallest: int = 0, file_bytes: int = FILE_BYTES) -> None:
+    """Write ``pages`` (page_id, url, html) as WARC files in a new folder ``path``.
+
+    Every record is a gzip member of its own.  Files hold about ``file_bytes``, or one
+    record if that is larger; ``path/_files`` lists them, and leaves out those of tasks
+    that failed.
 
     Of equal payloads of at least ``smallest`` bytes, the page with the smallest id
     is the response.  A null html is an empty payload, a null url an empty one;
@@ -85,13 +96,24 @@ def write_archives(pages: DataFrame, path: str, smallest: int = 0) -> None:
     )
     found = with_group_totals(rows, ["_digest"], {"_first": ("min", F.col("_page"))}, spread_by="_page")
     first = F.when(F.col("_bytes") >= smallest, F.col("_first")).otherwise(F.col("_page"))
-    (
-        found.select(warc_record(first).alias("value"))
-        .write.option("lineSep", BREAK)
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .option("compression", "gzip")
-        .text(path)
-    )
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = open_location(path)
+        fs.create_dir(base, recursive=True)
+        task, files = TaskContext.get().taskAttemptId(), []
+        records = (zlib.compress(value.as_buffer(), wbits=31) for batch in batches for value in batch.column(0))
+        record = next(records, None)
+        while record is not None:
+            files.append(f"{task:08d}-{len(files):05d}.warc.gz")
+            with fs.open_output_stream(f"{base}/{files[-1]}", compression=None) as out:
+                size = 0
+                while record is not None and (not size or size + len(record) <= file_bytes):
+                    size += out.write(record)
+                    record = next(records, None)
+        yield pa.RecordBatch.from_pydict({"file": pa.array(files, pa.string())})
+
+    records = found.select(warc_record(first).cast("binary").alias("record"))
+    records.mapInArrow(store, "file string").write.parquet(f"{path}/_files")
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -123,15 +145,33 @@ def _page_id(urn: str | None) -> int | None:
     return int(number) if number else None
 
 
+def _members(file: pa.NativeFile) -> Iterator[bytes]:
+    """The unpacked gzip members of a file, one at a time."""
+    unpacker, parts, data = zlib.decompressobj(wbits=31), [], b""
+    while data := data or file.read(1 << 16):
+        parts.append(unpacker.decompress(data))
+        data = unpacker.unused_data
+        if unpacker.eof:
+            yield b"".join(parts)
+            unpacker, parts = zlib.decompressobj(wbits=31), []
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all archives in a folder that ``write_archives`` wrote; revisits have no payload."""
+    """Records of all archives in a folder that ``write_archives`` wrote; revisits have no payload.
+
+    A task holds one record and a group of read ones at a time, however large its file is.
+    """
     schema = pa.schema(_FIELDS)
 
+    def grouped(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows), _FIELDS)], schema=schema)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column(0):
-                rows = []
-                for h, block in parse_records(zlib.decompress(content.as_buffer(), wbits=31)):
+        fs, base = open_location(path)
+        for name in (name.as_py() for batch in batches for name in batch.column(0)):
+            rows, size = [], 0
+            with fs.open_input_stream(f"{base}/{name}", compression=None) as file:
+                for h, block in (record for member in _members(file) for record in parse_records(member)):
                     rows.append((
                         _page_id(h["warc-record-id"]),
                         h["warc-target-uri"],
@@ -140,12 +180,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         _page_id(h.get("warc-refers-to")),
                         block.partition(b"\r\n\r\n")[2] if h["warc-type"] == "response" else None,
                     ))
-                if rows:
-                    columns = [pa.array(c, t) for c, (_, t) in zip(zip(*rows), _FIELDS)]
-                    yield pa.RecordBatch.from_arrays(columns, schema=schema)
-
-    files = spark.read.format("binaryFile").load(path).filter("length > 0").select("content")
-    return files.mapInArrow(parse, _RECORD)
+                    size += len(block) + 500
+                    if size >= GROUP_BYTES:
+                        yield grouped(rows)
+                        rows, size = [], 0
+            if rows:
+                yield grouped(rows)
+
+    files = spark.read.schema("file string").parquet(f"{path}/_files")
+    return dealt_out(files, "file").mapInArrow(parse, _RECORD)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
+import zlib
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from regilake.llm.html_text import main_text, page_model, page_texts
 from regilake.llm.quality import document_quality, label_model, quality_scores
-from regilake.llm.warc import read_archives, resolve_revisits, write_archives
+from regilake.llm.warc import parse_records, read_archives, resolve_revisits, write_archives
 
 #: Made-up pages: html and the article in it.
 PAGES = [
@@ -57,6 +60,31 @@ def test_archives_give_pages_back(spark, tmp_path, smallest):
         assert stored[page_id] == (data if first == page_id else None)
 
 
+def test_archive_files_are_bounded_and_large_pages_whole(spark, tmp_path):
+    rows = [(i, "http://x", random.Random(i).randbytes(3_000_000).hex() if i % 10 == 0 else f"page {i}") for i in range(60)]
+    path = str(tmp_path / "warc")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1), path, file_bytes=1 << 20)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {r.page_id: r.payload.decode() for r in read_archives(spark, path).collect()} == {i: h for i, _, h in rows}
+    records = 0
+    for file in (tmp_path / "warc").glob("*.warc.gz"):
+        data, held = file.read_bytes(), 0
+        size = len(data)
+        while data:  # every record can be unpacked alone
+            unpacker = zlib.decompressobj(wbits=31)
+            (headers, _), = parse_records(unpacker.decompress(data))
+            written = datetime.fromisoformat(headers["warc-date"])
+            assert abs(datetime.now(timezone.utc) - written) < timedelta(minutes=10)
+            data, held = unpacker.unused_data, held + 1
+        assert size <= 1 << 20 or held == 1
+        records += held
+    assert records == len(rows)
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), str(tmp_path / "w"))
     assert read_archives(spark, str(tmp_path / "w")).count() == 0
