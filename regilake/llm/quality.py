@@ -7,6 +7,7 @@ The posterior labels then train a linear scorer over hashed word shapes.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -26,15 +27,20 @@ GOOD, BAD, SILENT = "+", "-", "."
 FEWEST_WORDS = 10
 #: Text without spaces counts as words of this many characters.
 LONG_WORD = 12
+#: Distinct words are counted in stretches of this many, as longer texts use more words again.
+STRETCH = 1000
 #: The scorer is fitted on at most this many texts, those with the smallest hashes of their ids.
 TRAINING_ROWS = 20_000
 BUCKETS = 1 << 16
 
-_SYMBOLS = b"#$%&*|=<>{}[]\\^~@_+"
+#: Two symbols in a row.  Single ones are common in program code and tables.
+_SYMBOLS = re.compile(rb"[#$%&*|=<>{}\[\]\\^~@_+]{2,}")
+#: Words without a letter or digit.
+_LONE = re.compile(rb"(?<!\S)[^\sA-Za-z0-9\x80-\xFF]+(?!\S)")
+_DIGITS = re.compile(rb"[0-9]+")
 _CAPITALS = bytes(range(65, 91))
 _SMALL = bytes(range(97, 123))
 _NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
-_OTHERS = bytes(c for c in range(33, 128) if not chr(c).isalpha())
 _SPACE = b" \t\n\r\x0b\x0c"
 #: Bytes that do not begin a character.
 _WITHIN = bytes(range(128, 192))
@@ -53,13 +59,17 @@ class Marks(NamedTuple):
     visible: int
     letters: int
     symbols: int
+    lone: int
     capitals: int
     others: int
     repeats: int
+    #: Share of words that repeat one of the same stretch of text, of STRETCH words at most.
+    known: float
 
 
 def marks(text: bytes, words: list[bytes]) -> Marks:
     """Counts of a text; short texts get the sizes of one with FEWEST_WORDS words."""
+    text = _DIGITS.sub(b"0", text)  # a number counts as one mark, however long it is
     visible = len(text.translate(None, _SPACE))
     capitals = n_of(text, _CAPITALS)
     least = FEWEST_WORDS * LONG_WORD
@@ -67,10 +77,12 @@ def marks(text: bytes, words: list[bytes]) -> Marks:
         max(len(words), FEWEST_WORDS, (visible - n_of(text, _WITHIN)) // LONG_WORD),
         max(visible, least),
         max(capitals + n_of(text, _SMALL), least),
-        n_of(text, _SYMBOLS),
+        len(_SYMBOLS.findall(text)),
+        len(_LONE.findall(text)),
         capitals,
         visible - len(text.translate(None, _NO_LETTERS)),
         sum(map(eq, words, words[1:])),
+        1 - sum(len(set(words[k : k + STRETCH])) for k in range(0, len(words), STRETCH)) / max(len(words), 1),
     )
 
 
@@ -82,17 +94,18 @@ def votes(text: bytes) -> str:
     words = text.split()
     n = len(words)
     if not n:
-        return SILENT * 7
+        return SILENT * 8
     found = marks(text, words)
     signs = [
         found.symbols > 0.1 * found.size,
         text.count(b"|") > 0.1 * found.size,
-        found.others > 0.15 * found.visible,
+        found.lone > 0.2 * found.size,
+        found.others > 0.3 * found.visible,
         found.capitals > 0.3 * found.letters,
         text.count(b"!") + text.count(b"?") > 0.1 * found.size,
         found.repeats > 0.1 * found.size,
     ]
-    distinct = SILENT if not FEWEST_WORDS <= n <= 1000 else BAD if len(set(words)) < 0.35 * n else GOOD
+    distinct = SILENT if n < FEWEST_WORDS else BAD if found.known > 0.65 else GOOD
     return "".join(BAD if bad else GOOD for bad in signs) + distinct
 
 
@@ -129,7 +142,7 @@ def features(text: bytes) -> dict[int, float]:
 
     A shape keeps marks and digits but not which letters a word has.  The shares of
     marks also tell something about texts whose shapes no other text has, such as
-    those without spaces.  A number counts as one mark there, however long it is.
+    those without spaces.
     """
     shapes = text.translate(_SHAPES)
     for run in (b"aa", b"AA", b"00"):
@@ -144,8 +157,10 @@ def features(text: bytes) -> dict[int, float]:
     for name, share in (
         (b" again", counted.repeats / counted.size),
         (b" symbols", counted.symbols / counted.size),
+        (b" lone", counted.lone / counted.size),
         (b" capitals", counted.capitals / counted.letters),
-        (b" others", n_of(shapes, _OTHERS) / counted.visible),
+        (b" others", counted.others / counted.visible),
+        (b" known", max(counted.known - 0.5, 0) * 2),
     ):
         bucket = zlib.crc32(name) % BUCKETS
         shares[bucket] = shares.get(bucket, 0.0) + share

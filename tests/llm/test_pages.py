@@ -129,6 +129,26 @@ def test_quality_of_odd_texts(spark):
     assert quality_scores(docs.limit(0)).count() == 0
 
 
+#: Made-up texts that no document resembles, and whether they should be kept.
+UNSEEN = [
+    (" ".join(random.Random(1).choices("buy cheap shoes online now sale".split(), k=400)), False),
+    ("Buy the best cheap shoes online today at our store. " * 200, False),
+    ("%%% the *** harbour ### was $$$ rebuilt &&& after " * 10, False),
+    ("In 1998 the firm sold 4,500 units for 12,300 dollars, and by 2004 it had reached 98,750 units a year. Revenue rose "
+     "from 1,250,000 to 3,400,000 dollars between 2001 and 2003, while costs fell by 12.5 percent to 840,000.", True),
+    ('def area(width, height):\n    """Area of a rectangle."""\n    if width < 0 or height < 0:\n        raise ValueError("size")\n'
+     "    return width * height\n\nfor w, h in [(1, 2), (3, 4)]:\n    print(area(w, h))\n", True),
+    ("The harbour was rebuilt after the storm, and within two years the market had returned. " * 2, True),
+]
+
+
+def test_wording_is_judged_beyond_the_texts_at_hand(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text")
+    unseen = spark.createDataFrame([(-i, text) for i, (text, _) in enumerate(UNSEEN, 1)], docs.schema)
+    rows = quality_scores(docs.unionByName(unseen)).where("doc_id < 0").collect()
+    assert {-r.doc_id: r.keep for r in rows} == {i: keep for i, (_, keep) in enumerate(UNSEEN, 1)}
+
+
 def test_label_model_trusts_labellers_that_agree():
     labels = label_model({"+++": 900, "--+": 80, "+-+": 10, "---": 10, "...": 5})
     assert labels["+++"] > 0.9 > 0.1 > labels["--+"]
