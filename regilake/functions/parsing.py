@@ -85,8 +85,9 @@ def field_count(fields: Column) -> Column:
 def csv_field(fields: Column, position: int, keep_empty: bool = False) -> Column:
     """Value of the field at 1-based ``position``.
 
-    A quoted value loses its quotes and its doubled quotes become single; text
-    after the closing quote leaves the field as it was written.
+    A quoted value loses its quotes and its doubled quotes become single; so does
+    white space after the closing quote.  Other text there leaves the field as it
+    was written.
     A missing field is null.  An empty field is null, unless ``keep_empty``
     is set, in which case a quoted empty field is the empty string (an
     unquoted empty field is still null).
@@ -99,7 +100,7 @@ def csv_field(fields: Column, position: int, keep_empty: bool = False) -> Column
 
 
 def _is_quoted(raw: Column) -> Column:
-    return raw.rlike(r'\A"(?:[^"]|"")*+"?\z')
+    return raw.rlike(r'\A"(?:[^"]|"")*+(?:"[\x00-\x20]*+)?\z')
 
 
 def _unquoted(raw: Column) -> Column:

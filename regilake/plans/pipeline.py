@@ -21,6 +21,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ from regilake.sources.snapshots import (
     replace_months,
     write_month,
 )
-from regilake.sources.storage import fresh_folder
+from regilake.sources.storage import checkpoint_root, fresh_folder
 
 log = logging.getLogger("regilake.pipeline")
 
@@ -453,8 +454,11 @@ def publish_silver_months(spark: SparkSession, lake: Lake, gold_root: str,
 
 
 def publish_gold_table_job(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Publish every silver month and read all of them through the catalog table."""
-    gold_root = _fresh(spark, "publish") + "/gold"
+    """Publish every silver month and read all of them through the catalog table.
+
+    A lake keeps its gold folder, so publishing it again leaves the table where it is.
+    """
+    gold_root = f"{checkpoint_root(spark)}/regilake/published-{crc32(lake_root.encode()):08x}/gold"
     publish_silver_months(spark, Lake(spark, lake_root), gold_root)
     return spark.table(GOLD_TABLE)
 

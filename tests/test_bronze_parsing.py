@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from regilake.functions.parsing import csv_field, csv_fields, csv_record
 from regilake.plans.layers import companies_to_silver_job, partners_to_silver_job
 from regilake.schemas import COMPANIES, PARTNERS
 
@@ -112,3 +113,12 @@ def test_split_fields_examples():
     assert split_fields('"a;b";"c""d";e') == ["a;b", 'c"d', "e"]
     assert split_fields('"x\\";"y"') == ["x\\", "y"]
     assert split_fields("a;;b") == ["a", "", "b"]
+
+
+def test_white_space_after_a_closing_quote_is_dropped_by_both_parsers(spark):
+    line = '"12345678" ;"a""b"\t;" c ";"" ;d ;"e'
+    names = list("abcdef")
+    df = spark.createDataFrame([(line,)], "line string")
+    record = df.select(csv_record("line", names).alias("r")).first().r
+    fields = df.select(*[csv_field(csv_fields("line"), i).alias(n) for i, n in enumerate(names, 1)]).first()
+    assert tuple(record) == tuple(fields) == ("12345678", 'a"b', " c ", None, "d ", "e")
