@@ -1,61 +1,203 @@
-"""Small web pages with marked articles, from which the extraction model is trained.
+"""Web pages with marked articles, from which the extraction model is trained.
 
 ``data-article`` starts an article; ``data-other`` inside it starts something that
-is not part of it.  $P stands for a paragraph's text, $S for a short sentence, $L
-for a list of links.  A page without marks is an article as a whole.  The pages and their text are made up.
+is not part of it.  A page without data-article is an article but for its other parts.  The pages are
+put together at random, always in the same way, from the parts that sites are
+made of; all text in them is made up.
 """
 
-PARAGRAPH = (
-    "The harbour was rebuilt after the storm, and within two years the market had returned. "
-    "Traders who had left for the inland towns came back with their families, although rents were "
-    "higher than before. Officials say that the new wall, which cost twice its estimate, should hold."
-)
-SENTENCE = "The market has returned."
-LINKS = "".join(f'<li><a href="/{w}">{w}</a></li>' for w in ("news", "sport", "travel", "about us", "contact"))
-
-PAGES = [
-    "$P",
-    "<div>$S</div>",
-    "<p>$S</p>",
-    "<p>$S</p><p>$S</p>",
-    "<h2>$S</h2><p>$S</p>",
-    "<header>$S</header><article data-article><h1>$S</h1><p>$P</p></article><aside>$S</aside><footer>$S</footer>",
-    "<p>$P</p>",
-    "<h1>$S</h1><p>$P</p><p>$S</p>",
-    """<html><head><title>$S</title></head><body><nav><ul>$L</ul></nav><div class="ad">$S</div>
-    <article data-article><h1>$S</h1><p>$P</p><p>$S</p><p>$P</p></article>
-    <footer>&copy; example &middot; $S</footer></body></html>""",
-    """<body><header><div class="logo">$S</div><nav class="menu"><ul>$L</ul></nav></header>
-    <main><article data-article><header><h1>$S</h1></header><p>$P</p><h2>$S</h2><p>$P</p><blockquote><p>$P</p></blockquote>
-    <aside data-other class="related"><h3>$S</h3><ul>$L</ul></aside><p>$P</p>
-    <section data-other class="comments" id="comments"><h2>Comments</h2><div class="comment"><p>$P</p></div>
-    <div class="comment"><p>$S</p></div></section></article></main>
-    <aside class="sidebar"><h3>$S</h3><p>$P</p><ul>$L</ul></aside><footer><p>$S</p><ul>$L</ul></footer></body>""",
-    """<body><div id="header"><h1>$S</h1><ul class="nav">$L</ul></div><div id="cookie-notice" class="notice"><p>$P</p></div>
-    <div id="wrapper"><div id="content" data-article class="content"><h1>$S</h1><p>$P</p><ul><li>$S</li><li>$P</li></ul><p>$P</p></div>
-    <div id="sidebar"><div class="widget"><h3>$S</h3><p>$S</p><ul>$L</ul></div></div></div><div id="footer"><p>$S</p></div></body>""",
-    """<body><div class="navbar"><ul>$L</ul></div><div class="container"><div class="post" data-article><h2 class="post-title">$S</h2>
-    <div class="post-body entry-content"><p>$P</p><div data-other class="ad advert"><p>$P</p></div><p>$P</p>
-    <div data-other class="share social"><ul>$L</ul></div><p>$S</p></div></div>
-    <div id="comments" class="comments-area"><h3>$S</h3><ol><li class="comment"><div class="comment-body"><p>$P</p></div></li>
-    <li class="comment"><div class="comment-body"><p>$P</p></div></li></ol><form class="comment-form"><p>$S</p><label>Name</label></form></div></div>
-    <div class="footer"><p>$S</p></div></body>""",
-    """<body><div class="banner ad"><p>$S</p></div><div class="breadcrumbs"><a href="/">home</a> <a href="/x">x</a></div>
-    <div class="article" data-article><h1>$S</h1><div><p>$P</p><p>$P</p><table><tr><th>$S</th><td>$S</td></tr><tr><td>$S</td><td>$P</td></tr></table></div>
-    <form data-other class="newsletter signup"><p>$P</p><button>Go</button></form></div>
-    <div class="pagination"><a href="/1">1</a> <a href="/2">2</a></div><footer class="site-footer"><div><p>$P</p></div></footer></body>""",
-    """<body data-article><h1>$S</h1><p>$P</p><p>$P</p><p>$S</p></body>""",
-    """<body><div data-article><p>$P</p><p>$P</p><pre>$S</pre></div></body>""",
-    """<body><section class="hero promo"><h2>$S</h2><p>$S</p></section><main data-article id="main"><h1>$S</h1><section><h2>$S</h2><p>$P</p></section>
-    <section><h2>$S</h2><p>$P</p><figure><figcaption>$S</figcaption></figure></section><nav data-other><ul>$L</ul></nav></main>
-    <div class="popup modal"><p>$P</p></div><footer><ul>$L</ul><p>$P</p></footer></body>""",
-    """<body><nav>$S<ul>$L</ul></nav><div class="ad">$P</div><article data-article><h1>$S</h1><p>$S</p><p>$S</p>
-    <div data-other class="notice warning">$S</div><div data-other class="ad">$S</div></article><aside>$P</aside><footer>$P</footer></body>""",
-    """<body><header>$S</header><form id="search"><label>$S</label></form><div class="main-content" data-article><h1>$S</h1><p>$P</p><dl><dt>$S</dt><dd>$P</dd></dl>
-    <div data-other class="reader-comments"><h4>$S</h4><p>$P</p><p>$P</p></div></div><div class="related-links"><p>$S</p><ul>$L</ul></div><footer>$S</footer></body>""",
+from __future__ import annotations
+
+from random import Random
+
+PAGES = 300
+
+CLAUSES = [
+    "the harbour was rebuilt after the storm",
+    "traders came back with their families",
+    "rents were higher than before",
+    "the new wall cost twice its estimate",
+    "nobody had asked the engineers",
+    "the council will vote in spring",
+    "two schools stayed closed for a month",
+    "fishing resumed within days",
+    "the old market moved inland",
+    "most shops have opened again",
+    "the ferry runs every hour",
+    "the figures are still disputed",
 ]
+LINKS = "Home|News|Sport|Travel|About us|Contact|Archive|Privacy policy|Terms|Ten quiet beaches to visit|Log in|Next".split("|")
+
+#: Names that sites give to the element around an article.
+ARTICLES = (
+    "article|story|post|entry|content|main|text|article-body|post-content|entry-content|story-body|page-content|body"
+    "|blog-post|prose|markdown|document|main-content|hentry|single|news-item|full-text|topic|chapter|recipe|review"
+).split("|")
+#: Names of parts that occur inside and outside of articles.
+NEUTRAL = "wrapper|container|inner|row|col|box|block|section|page|site|group|layout|grid|clearfix|center|item|view".split("|")
+#: What else stands on a page: the elements and names that it goes by, and what it holds.
+OTHERS = {
+    "links": (
+        "nav ul div",
+        "nav|menu|navbar|navigation|breadcrumbs|topbar|toolbar|tabs|pagination|pager|toc|links|tags|categories|share"
+        "|social|follow|tools|related|recommended|trending|popular|most-read|more-stories|recent-posts|skip|language",
+    ),
+    "mixed": (
+        "header footer aside div section",
+        "header|masthead|site-header|logo|branding|footer|site-footer|bottom|copyright|colophon|legal|sidebar|aside"
+        "|rail|widget|secondary|related|recommended|read-next|also-like|promo|teaser|author-box|bio|meta-links",
+    ),
+    "text": (
+        "div aside section",
+        "ad|ads|advert|advertisement|sponsored|sponsor|promo|banner|cookie|consent|gdpr|notice|alert|popup|modal|overlay"
+        "|paywall|subscribe|newsletter|signup|disclaimer|announcement|warning|message|offer|donate",
+    ),
+    "comments": (
+        "div section ol",
+        "comments|comment-list|discussion|responses|reactions|replies|respond|disqus|feedback|thread|reader-comments"
+        "|conversation|guestbook|opinions",
+    ),
+    "form": ("form", "search|login|newsletter|signup|contact|subscribe|comment-form|poll"),
+}
+#: Elements that say by themselves that they are not the article.
+PLAIN = {"links": "nav", "mixed": "header footer aside", "text": "aside", "comments": "", "form": "form"}
+
+
+class _Writer:
+    """Writes the parts of one page."""
+
+    def __init__(self, seed: int):
+        self.random = Random(seed)
+
+    def chance(self, p: float) -> bool:
+        return self.random.random() < p
+
+    def some(self, write, least: int, most: int) -> str:
+        return "".join(write() for _ in range(self.random.randint(least, most)))
+
+    def sentence(self) -> str:
+        clauses = self.random.sample(CLAUSES, self.random.choice([1, 1, 2, 3]))
+        if self.chance(0.1):
+            clauses[-1] = f'<a href="/x">{clauses[-1]}</a>'
+        text = ", and ".join(clauses)
+        return (text if text[0] == "<" else text[0].upper() + text[1:]) + ". "
+
+    def text(self) -> str:
+        return self.some(self.sentence, 1, self.random.choice([1, 2, 6]))
+
+    def title(self) -> str:
+        return self.random.choice(CLAUSES).capitalize()
+
+    def paragraph(self) -> str:
+        if self.chance(0.08):
+            return f'<p>See <a href="/x">{self.random.choice(CLAUSES)}</a>.</p>'
+        return f"<p>{self.text()}</p>"
+
+    def short(self) -> str:
+        return self.element(self.random.choice(["p", "p", "div"]), self.title() + self.random.choice([".", ""]))
+
+    def link(self) -> str:
+        return f'<a href="/x">{self.random.choice(LINKS)}</a>'
+
+    def links(self) -> str:
+        if self.chance(0.3):
+            return self.some(lambda: self.link() + " | ", 2, 6)
+        items = self.some(lambda: f"<li>{self.link()}</li>", 2, 8)
+        return f"<ul>{items}</ul>"
+
+    def element(self, tag: str, inside: str, names: str = "", mark: str = "") -> str:
+        key = self.random.choice(["class", "class", "id"])
+        return f"<{tag}{f' {key}="{names}"' if names else ''}{mark}>{inside}</{tag}>"
+
+    def wrapped(self, inside: str, mark: str = "") -> str:
+        """``inside`` in up to two elements that say nothing about it."""
+        for _ in range(self.random.choice([0, 0, 1, 2])):
+            names = self.random.choice(NEUTRAL) if self.chance(0.7) else ""
+            inside, mark = self.element(self.random.choice(["div", "div", "section"]), inside, names, mark), ""
+        return inside
+
+    def other(self, kind: str = "", mark: str = "") -> str:
+        """Something that is not part of an article."""
+        kind = kind or self.random.choice(list(OTHERS))
+        tags, names = OTHERS[kind]
+        heading = f"<h3>{self.random.choice(LINKS)}</h3>" if self.chance(0.4) else ""
+        if kind == "links":
+            inside = self.links()
+        elif kind == "mixed":
+            inside = self.some(lambda: self.random.choice([self.links, self.paragraph, self.title])(), 1, 3)
+        elif kind == "text":
+            inside = self.random.choice([self.text, self.paragraph, self.title])()
+        elif kind == "comments":
+            name = self.random.choice(["comment", "reply", "response", "message", ""])
+            inside = self.some(lambda: self.element("div", self.some(self.paragraph, 1, 2), name), 1, 5)
+        else:
+            inside = f"<label>{self.title()}</label><input><button>{self.random.choice(LINKS)}</button>"
+        if PLAIN[kind] and self.chance(0.3):
+            return self.element(self.random.choice(PLAIN[kind].split()), heading + inside, "", mark)
+        return self.element(self.random.choice(tags.split()), heading + inside, self.random.choice(names.split("|")), mark)
+
+    def part(self) -> str:
+        """Something in an article other than a plain paragraph."""
+        draw = self.random.choice
+        return draw(
+            [
+                lambda: self.element(draw(["h2", "h3", "h4"]), self.title()),
+                lambda: self.element(
+                    draw(["ul", "ol"]),
+                    self.some(lambda: f"<li>{draw([self.text, self.title])()}</li>", 2, 6),
+                    draw(["", "", "list", "items", "points"]),
+                ),
+                lambda: f"<blockquote>{draw([self.text, self.paragraph])()}</blockquote>",
+                lambda: f"<pre><code class='code'>{self.title()}</code></pre>",
+                lambda: f"<table>{self.some(lambda: f'<tr><td>{self.title()}</td><td>{draw(LINKS)}</td></tr>', 2, 5)}</table>",
+                lambda: f"<figure><img src=x><figcaption>{draw([self.text, self.title])()}</figcaption></figure>",
+                lambda: f"<dl>{self.some(lambda: f'<dt>{self.title()}</dt><dd>{self.text()}</dd>', 1, 4)}</dl>",
+                lambda: self.element("div", self.text()),
+                lambda: self.element("p", self.text(), draw(["lead", "intro", "summary", "caption", "byline", "quote"])),
+                lambda: self.element("section", f"<h2>{self.title()}</h2>{self.some(self.paragraph, 1, 3)}"),
+            ]
+        )()
+
+    def parts(self) -> str:
+        """What an article is made of, and things that stand in between."""
+        parts = [self.paragraph() for _ in range(self.random.choice([1, 2, 2, 3, 5, 9]))]
+        for _ in range(self.random.choice([0, 0, 1, 3])):
+            parts.insert(self.random.randint(0, len(parts)), self.part())
+        for _ in range(self.random.choice([0, 0, 1, 2, 4])):
+            parts.insert(self.random.randint(1, len(parts)), self.other(mark=" data-other"))
+        return "".join(parts)
+
+    def article(self) -> str:
+        inside = self.parts()
+        title = f"<h1>{self.title()}</h1>" if self.chance(0.8) else ""
+        if title and self.chance(0.2):
+            title = self.element("header", title, self.random.choice(["", "entry-header", "post-header", "title"]))
+        mark = " data-article"
+        kind = self.random.random()
+        if kind < 0.25:
+            return self.element(self.random.choice(["article", "main"]), title + self.wrapped(inside), "", mark)
+        if kind < 0.75:
+            tag = self.random.choice(["div", "div", "article", "section", "main"])
+            return self.element(tag, title + self.wrapped(inside), self.random.choice(ARTICLES), mark)
+        if kind < 0.9:
+            title = title.replace(">", mark + ">", 1)
+            return title + self.element("div", inside, self.random.choice(ARTICLES), mark)
+        return self.element("div", title + inside, self.random.choice(["", *NEUTRAL]), mark)
+
+    def page(self) -> str:
+        if self.chance(0.2):
+            inside = self.wrapped(self.some(self.random.choice([self.paragraph, self.short, self.part]), 1, 3))
+        elif self.chance(0.15):
+            other = " data-other"
+            inside = self.other("links", other) + f"<h1>{self.title()}</h1>" * self.chance(0.5) + self.parts() + self.other("mixed", other)
+        else:
+            before = self.some(lambda: self.other(self.random.choice(["links", "mixed", "text", "form"])), 0, 3)
+            after = self.some(self.other, 0, 4)
+            article = self.wrapped(self.article() + (self.other() if self.chance(0.4) else ""))
+            inside = self.wrapped(before + article + after)
+        return f"<html><body>{inside}</body></html>" if self.chance(0.6) else inside
 
 
-def labelled_pages() -> list[str]:
-    """The pages with their text filled in."""
-    return [p.replace("$P", PARAGRAPH).replace("$S", SENTENCE).replace("$L", LINKS) for p in PAGES]
+def labelled_pages(pages: int = PAGES) -> list[str]:
+    """That many pages, the same ones in every call."""
+    return [_Writer(seed).page() for seed in range(pages)]
