@@ -36,9 +36,12 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STEM = 6
 
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Lengths of an element's own text are told apart by these borders.
+_LENGTHS = (0, 30, 90, 250)
 _SENTENCE_ENDS = frozenset(".!?:;…。！？\"'”’»)")
 #: Elements that only pages with more than an article have.
-_SECTIONS = frozenset("article aside footer form header main nav".split())
+_OTHERS = frozenset("aside footer form header nav".split())
+_SECTIONS = _OTHERS | {"article", "main"}
 #: Elements that do not break a line of text.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike"
@@ -95,7 +98,7 @@ class Element:
         return bool(self.names) or self.tag in _SECTIONS
 
     def features(self) -> list[str]:
-        length = "none" if not self.size else "short" if self.size < 30 else "middle" if self.size < 90 else "long"
+        length = sum(self.size > n for n in _LENGTHS)
         found = [f"tag {self.tag}", f"length {length}", *(f"name {n}" for n in self.names)]
         if self.last:
             found.append("sentence" if self.last in _SENTENCE_ENDS else "no sentence")
@@ -147,7 +150,7 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
             open_.start(len(elements) - 1, tag)
     text(html[at:])
     tags = {e.tag for e in elements}
-    elements[0].holds = tuple(sorted(tags & _SECTIONS)) + (("names",) if any(e.names for e in elements) else ())
+    elements[0].holds = tuple(sorted(tags & _OTHERS)) + (("names",) if any(e.names for e in elements) else ())
     for element in reversed(elements):  # children follow their parents
         element.below += element.size
         element.linked_below += element.linked
@@ -168,7 +171,7 @@ class Model(NamedTuple):
     pairs: dict[tuple[bool, int, int], float]
 
 
-def train(pages: list[str], steps: int = 50, rate: float = 0.5, shrink: float = 0.1) -> Model:
+def train(pages: list[str], steps: int = 50, rate: float = 0.5, shrink: float = 0.03) -> Model:
     """Potentials learnt from pages whose articles are marked with data-article and data-other.
 
     A page without data-article is an article but for its other parts.  Potentials climb the likelihood,
