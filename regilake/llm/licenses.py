@@ -6,10 +6,12 @@ the one of the earlier rule wins over those that lie inside it.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,24 @@ class Detection(NamedTuple):
     base: bool
 
 
+class Intervals:
+    """The outermost of the intervals added so far: both their starts and their ends ascend."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Add an interval, unless it lies inside an earlier one."""
+        after = bisect_right(self.starts, start)
+        if after and self.ends[after - 1] >= end:
+            return False
+        # Those that lie inside the new one are next to each other.
+        a, b = bisect_left(self.starts, start), bisect_right(self.ends, end)
+        self.starts[a:b], self.ends[a:b] = [start], [end]
+        return True
+
+
 @lru_cache(maxsize=1)
 def _rules_by_word() -> dict[bytes, list[tuple[int, Rule]]]:
     found: dict[bytes, list[tuple[int, Rule]]] = {}
@@ -48,14 +68,11 @@ def detect(words: list[bytes]) -> list[Detection]:
                 matches.append((order, m.start(), m.end(), rule))
     # The longer match of a name is the more exact one: prefer it at equal weight.
     matches.sort(key=lambda m: (not m[3].base, -m[3].weight, m[1] - m[2], m[0], m[1]))
-    kept: list[tuple[int, int, Rule]] = []
-    for _, a, b, rule in matches:
-        if rule.base or not any(c <= a and b <= d and not r.base for c, d, r in kept):
-            kept.append((a, b, rule))
-    places = [
-        Detection(r.label, text.count(b" ", 0, a), text.count(b" ", 0, b), r.weight, r.base)
-        for a, b, r in kept
-    ]
+    outermost = Intervals()
+    kept = [m for m in matches if m[3].base or outermost.add(m[1], m[2])]
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" "))
+    firsts, ends = (np.searchsorted(spaces, [m[k] for m in kept]).tolist() for k in (1, 2))
+    places = [Detection(m[3].label, a, b, m[3].weight, m[3].base) for m, a, b in zip(kept, firsts, ends)]
     return sorted(places, key=lambda d: (d.first, d.end, d.label))
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
 from regilake.llm.decontaminate import benchmark_passages, contamination, without_passages
 from regilake.llm.license_rules import PHRASES, ordered_rules
-from regilake.llm.licenses import license_detections
+from regilake.llm.licenses import Intervals, detect, license_detections
 
 WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
@@ -105,3 +106,23 @@ def test_every_rule_can_match_only_with_its_word():
     rules = ordered_rules()
     assert len(rules) > 200
     assert all(r.word.decode() in r.pattern.pattern.decode() for r in rules)
+
+
+def test_intervals_within_earlier_ones_are_left_out():
+    rng = random.Random(6)
+    for _ in range(200):
+        outermost, kept = Intervals(), []
+        for _ in range(40):
+            a = rng.randrange(30)
+            b = a + rng.randint(1, 10)
+            within = any(c <= a and b <= d for c, d in kept)
+            assert outermost.add(a, b) == (not within)
+            kept.append((a, b))
+
+
+def test_texts_full_of_licences_take_seconds():
+    line = b"copyright 2019 the authors all rights reserved licensed under the mit license cc by"
+    start = time.monotonic()
+    found = detect(line.split() * 30_000)
+    assert time.monotonic() - start < 20
+    assert sum(d.base for d in found) == 60_000
