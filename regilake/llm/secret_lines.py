@@ -57,6 +57,8 @@ $W $W $W
 $W, $W. $W: $W
 $W-$W ($W) $W
 $W%%% $W### $W*** $W&&& $W$$$ $W
+$W!! $W!! $W!! $W.!! $W!! $W,!! $W
+$W%%% $W%%% $W### $W,&&& $W*** $W.$$$ $W%%%
 $W!!! *** $W ### ... $W %%% $W???
 $W | $W | $W | $D | $W
 $W*** $W &&& +$D ($D) $D-$D%%% $W### $W&&& $W
@@ -109,7 +111,8 @@ author: $N $N , published: $D
 
 SYLLABLES = (
     "ba be bi bo ca ce co da de di do el en er es fa fe ga ge ha he in ing ion la le li lo ma me mi mo na ne "
-    "ni no on or pa pe po ra re ri ro sa se si so sta ta te ter ti to tion un va ve vi wa we wo ly ment"
+    "ni no on or pa pe po ra re ri ro sa se si so sta ta te ter ti to tion un va ve vi wa we wo ly ment "
+    "a i o y é è ê ré ção ció ñ ó í ü ß ä ø sch pf ch str th en er the and"
 ).split()
 
 
@@ -141,7 +144,7 @@ def _value(kind: str, rng: random.Random) -> str:
     if kind == "D":
         return str(rng.randint(0, 10 ** rng.randint(1, 16)))
     words = [_word(rng) for _ in range(rng.randint(2, 9))]
-    return " ".join(words).capitalize() if rng.random() < 0.3 else " ".join(words)
+    return rng.choice([str.lower] * 6 + [str.capitalize] * 3 + [str.upper])(" ".join(words))
 
 
 def marked_line(line: str, rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
